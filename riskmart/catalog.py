@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from riskmart import credit
 from riskmart.functions import arrears
 from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix
-from riskmart.operators import profiling
+from riskmart.operators import metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
-from riskmart.plans import bronze, gold, silver
+from riskmart.plans import bronze, gold, monitoring, silver
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
+from riskmart.sources.tables import in_months, month_spine
 
 # -- shared plan fragments ----------------------------------------------------------------------
 
@@ -359,3 +360,130 @@ def training_label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.label_coverage(feature_store_frame(mart), label_frame(mart), "Customer_ID")
 
 
+
+
+# -- monitoring ---------------------------------------------------------------------------------
+
+COHORTS = month_spine(*credit.SCORED_COHORTS)
+
+
+def baseline_edges(mart: Datamart, scores: DataFrame) -> DataFrame:
+    """Each model's PSI edges over its fit-window baseline, stored once and reused.
+
+    Stored edges are reused while the baseline still holds the same number of scores per model;
+    otherwise they are recomputed and replaced.
+    """
+    spark = mart.spark
+    base = monitoring.baseline_scores(scores, *monitoring.FIT_WINDOW)
+    counts = {r["model_name"]: r["n"] for r in base.groupBy("model_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if mart.exists("gold", "score_baseline_edges"):
+        stored = mart.read("gold", "score_baseline_edges")
+        sizes = {r["model_name"]: r["n"] for r in stored.groupBy("model_name").agg(F.max("baseline_n").alias("n")).collect()}
+        if sizes == counts:
+            return stored.groupBy("model_name").agg(
+                F.array_sort(F.collect_list("edge")).alias("edges"), F.max("baseline_n").alias("baseline_n")
+            )
+    edges = monitoring.score_edges(scores)
+    table = metrics.edge_table(base, "model_predictions", edges, ["model_name"]).join(
+        edges.select("model_name", "baseline_n"), "model_name"
+    )
+    mart.write(table, "gold", "score_baseline_edges")
+    return edges
+
+
+def score_baseline_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PSI bin edges of each model's fit-window score baseline with the baseline count per bin."""
+    mart = Datamart(spark, source_dir)
+    baseline_edges(mart, mart.feed("score_log"))
+    return mart.read("gold", "score_baseline_edges").select("model_name", "edge_index", "edge", "baseline_count")
+
+
+def score_psi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PSI of each model's cohort scores against its fit-window baseline."""
+    mart = Datamart(spark, source_dir)
+    scores = mart.feed("score_log")
+    return monitoring.score_psi_by_month(scores, edges=baseline_edges(mart, scores))
+
+
+def approx_score_psi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score PSI with baseline edges from a quantile sketch (rank error below 0.001 n)."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.score_psi_by_month(mart.feed("score_log"), approx_accuracy=10_000)
+
+
+def roc_auc_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC AUC and F2 per model and cohort against six-month-later labels."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.roc_auc_by_month(mart.feed("score_log"), label_frame(mart))
+
+
+def approx_roc_auc_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC AUC per model and cohort from binned score counts."""
+    mart = Datamart(spark, source_dir)
+    out = monitoring.roc_auc_by_month(mart.feed("score_log"), label_frame(mart), approx=True)
+    return out.select("model_name", "snapshot_date", "pairs", "positives", "roc_auc")
+
+
+def _write_metrics(mart: Datamart, rows: DataFrame) -> DataFrame:
+    mart.write(rows, "gold", "model_monitoring", ["model_name", "snapshot_date"])
+    return rows
+
+
+def monitor_month(
+    spark: SparkSession,
+    source_dir: str,
+    model_name: str = credit.CHAMPION,
+    cohort: dt.date = dt.date(2024, 6, 1),
+) -> DataFrame:
+    """One monitoring run: the metrics row of one model and cohort, replacing any earlier one."""
+    mart = Datamart(spark, source_dir)
+    scores = mart.feed("score_log")
+    rows = monitoring.monitor(scores, label_frame(mart), model_name, [cohort], edges=baseline_edges(mart, scores))
+    _write_metrics(mart, rows)
+    return mart.read("gold", "model_monitoring").where(
+        (F.col("model_name") == model_name) & (F.col("snapshot_date") == F.lit(cohort))
+    ).select(*monitoring.METRIC_COLUMNS)
+
+
+def monitoring_backfill(spark: SparkSession, source_dir: str, model_name: str = credit.CHAMPION) -> DataFrame:
+    """Metrics of every scored cohort of a model in one run, written by model and month."""
+    mart = Datamart(spark, source_dir)
+    scores = mart.feed("score_log")
+    rows = monitoring.monitor(scores, label_frame(mart), model_name, COHORTS, edges=baseline_edges(mart, scores))
+    _write_metrics(mart, rows)
+    return mart.read("gold", "model_monitoring").where(
+        (F.col("model_name") == model_name) & in_months("snapshot_date", COHORTS)
+    ).select(*monitoring.METRIC_COLUMNS)
+
+
+def monitoring_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric history in date order with PSI bands and the F2 baseline flag."""
+    return monitoring.flag(monitoring_backfill(spark, source_dir))
+
+
+def model_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AUC, Gini and F2 per deployed model over the fit, out-of-time and recent windows."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.scorecard(mart.feed("score_log"), label_frame(mart))
+
+
+def hard_label_auc_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced accuracy of hard predictions per model and cohort on matured labels."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.hard_label_auc_by_month(mart.feed("score_log"), label_frame(mart))
+
+
+def score_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, missing scores, customers, mean score and share flagged per model and cohort."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.score_summary(mart.feed("score_log"))
+
+
+def unscored_applications(
+    spark: SparkSession,
+    source_dir: str,
+    models=(credit.CHAMPION, credit.CHALLENGER, "risk_gbt_2025_02_01"),
+) -> DataFrame:
+    """Feature-store applications still waiting for a committed score from each model."""
+    mart = Datamart(spark, source_dir)
+    return monitoring.unscored(feature_store_frame(mart), mart.feed("score_log"), list(models), COHORTS)

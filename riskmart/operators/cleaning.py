@@ -85,22 +85,18 @@ def null_outliers(df: DataFrame, cols: Sequence[str], fences: DataFrame | None =
     """Null negatives, then values above the upper fence.  No lower fence.
 
     ``fences`` (from ``fence_stats``) may be supplied, e.g. bounds frozen from an earlier run; by
-    default they are computed over ``df`` itself.  The one-row table of bounds is broadcast.
+    default they are computed over ``df`` itself by one distributed aggregate.  The bounds are one
+    number per column and enter the projection as literals.
     """
     nonneg = df.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in cols})
     if fences is None:
         fences = fence_stats(nonneg, cols, k)
-    bounds = fences.groupBy().agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("upper_fence"))).alias(f"_fence_{c}") for c in cols]
-    )
-    joined = nonneg.crossJoin(F.broadcast(bounds))
-    out = joined.withColumns(
-        {
-            c: F.when(F.col(f"_fence_{c}").isNull() | (F.col(c) <= F.col(f"_fence_{c}")), F.col(c))
-            for c in cols
-        }
-    )
-    return out.drop(*[f"_fence_{c}" for c in cols])
+    bounds = {r["column_name"]: r["upper_fence"] for r in fences.select("column_name", "upper_fence").collect()}
+    out = {}
+    for c in cols:
+        fence = bounds.get(c)
+        out[c] = F.col(c) if fence is None else F.when(F.col(c) <= F.lit(float(fence)), F.col(c))
+    return nonneg.withColumns(out)
 
 
 def loan_type_tokens(col: str | Column) -> Column:

@@ -86,7 +86,7 @@ def datamart_root(spark: SparkSession, source_dir: str) -> str:
 def write_table(
     df: DataFrame,
     path: str,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     months: Iterable[dt.date] | None = None,
 ) -> None:
     """Write a whole table, or replace only the given months of a month-partitioned table.
@@ -99,13 +99,14 @@ def write_table(
     if partition_by is None:
         df.write.mode("overwrite").parquet(path)
         return
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     prior = _conf(spark, "spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        df.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior or "static")
-    if months is not None:
+    if months is not None and isinstance(partition_by, str):
         _clear_empty_months(spark, path, partition_by, list(months), df.schema)
 
 
