@@ -18,7 +18,8 @@ from riskmart.functions import arrears
 from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix
 from riskmart.operators import metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
-from riskmart.plans import bronze, gold, monitoring, silver
+from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
+from riskmart.plans import bronze, gold, monitoring, silver, training
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
 from riskmart.sources.tables import in_months, month_spine
 
@@ -487,3 +488,90 @@ def unscored_applications(
     """Feature-store applications still waiting for a committed score from each model."""
     mart = Datamart(spark, source_dir)
     return monitoring.unscored(feature_store_frame(mart), mart.feed("score_log"), list(models), COHORTS)
+
+
+# -- training set and fitted statistics ---------------------------------------------------------
+
+FIT_WINDOW_MONTHS = month_spine(*monitoring.FIT_WINDOW)
+BACKFILL_MONTHS = month_spine(dt.date(2023, 1, 1), dt.date(2024, 8, 1))
+
+
+def model_name(family: str, train_date: dt.date = credit.TRAIN_DATE) -> str:
+    prefix = "risk_gbt" if family == "boosted" else "risk_logit"
+    return f"{prefix}_{train_date.strftime('%Y_%m_%d')}"
+
+
+def training_rows(mart: Datamart) -> DataFrame:
+    """The training set, written once per build of the datamart and read back (cuts lineage)."""
+    ts = training.training_set(feature_store_frame(mart), label_frame(mart))
+    return mart.write(ts, "gold", "training_set")
+
+
+def training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled feature rows of the fit and out-of-time windows with split and search fold."""
+    return training_rows(Datamart(spark, source_dir))
+
+
+def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, defaults and bad rate of the train, test and out-of-time splits."""
+    ts = training_rows(Datamart(spark, source_dir))
+    out = ts.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
+    )
+    return out.withColumn("bad_rate", F.col("positives") / F.col("rows"))
+
+
+def _fit_rows(mart: Datamart) -> DataFrame:
+    return training_rows(mart).where(in_months("snapshot_date", FIT_WINDOW_MONTHS))
+
+
+def _stats_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def imputation_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean fills of five count columns and median fills of four others over fit-window rows."""
+    fit = _fit_rows(Datamart(spark, source_dir))
+    means = Impute(inputCols=credit.MEAN_IMPUTED, strategy="mean").fit_stats(fit)
+    medians = Impute(inputCols=credit.MEDIAN_IMPUTED, strategy="median").fit_stats(fit)
+    rows = [(c, "mean", v["value"], int(v["n"])) for c, v in means.items()]
+    rows += [(c, "median", v["value"], int(v["n"])) for c, v in medians.items()]
+    return _stats_rows(spark, rows, "column_name string, statistic string, value double, non_null bigint")
+
+
+def approx_median_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median fills from a quantile sketch (rank error below 0.01 n)."""
+    fit = _fit_rows(Datamart(spark, source_dir))
+    medians = Impute(inputCols=credit.MEDIAN_IMPUTED, strategy="median", approxAccuracy=10_000).fit_stats(fit)
+    rows = [(c, v["value"], int(v["n"])) for c, v in medians.items()]
+    return _stats_rows(spark, rows, "column_name string, value double, non_null bigint")
+
+
+def scaling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and population deviation of the 32 scaled features, after the nine fills."""
+    fit = _fit_rows(Datamart(spark, source_dir))
+    filled = Impute(inputCols=credit.MEAN_IMPUTED, strategy="mean").fit(fit).transform(fit)
+    filled = Impute(inputCols=credit.MEDIAN_IMPUTED, strategy="median").fit(filled).transform(filled)
+    st = Standardize(inputCols=training.SCALED).fit_stats(filled)
+    rows = [(c, v["mean"], float(v["scale"]), int(v["n"])) for c, v in st.items()]
+    return _stats_rows(spark, rows, "column_name string, mean double, scale double, non_null bigint")
+
+
+def one_hot_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category layout of the five one-hot columns, first sorted category dropped."""
+    fit = _fit_rows(Datamart(spark, source_dir))
+    layout = OneHot(inputCols=credit.ONE_HOT).fit_stats(fit)
+    rows = [
+        (c, v, i, one_hot_name(c, v), i == 0) for c in credit.ONE_HOT for i, v in enumerate(layout[c])
+    ]
+    return _stats_rows(
+        spark, rows, "column_name string, category string, position int, output_column string, dropped boolean"
+    )
+
+
+def logistic_conditional_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behaviour-mean fills of the logistic model: means over fit rows with activity."""
+    fit = _fit_rows(Datamart(spark, source_dir))
+    st = Impute(inputCols=credit.FE_MEAN_COLUMNS, strategy="mean", whereCol="has_clickstream").fit_stats(fit)
+    rows = [(c, v["value"], int(v["n"])) for c, v in st.items()]
+    return _stats_rows(spark, rows, "column_name string, value double, non_null bigint")
