@@ -9,7 +9,11 @@ plan.  Every job derives its inputs from the feeds itself, so each can run on it
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +23,9 @@ from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix
 from riskmart.operators import metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
-from riskmart.plans import bronze, gold, monitoring, silver, training
+from riskmart.plans import bronze, gold, monitoring, scoring, silver, training
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
-from riskmart.sources.tables import in_months, month_spine
+from riskmart.sources.tables import in_months, month_spine, read_marker, write_marker
 
 # -- shared plan fragments ----------------------------------------------------------------------
 
@@ -575,3 +579,171 @@ def logistic_conditional_impute(spark: SparkSession, source_dir: str) -> DataFra
     st = Impute(inputCols=credit.FE_MEAN_COLUMNS, strategy="mean", whereCol="has_clickstream").fit_stats(fit)
     rows = [(c, v["value"], int(v["n"])) for c, v in st.items()]
     return _stats_rows(spark, rows, "column_name string, value double, non_null bigint")
+
+
+# -- models, scoring and the scheduled run ------------------------------------------------------
+
+
+def model_bank(mart: Datamart) -> training.ModelBank:
+    return training.ModelBank(mart.spark, os.path.join(mart.root, "models"))
+
+
+def _train_rows(ts: DataFrame) -> DataFrame:
+    return ts.where(F.col("split") == "train")
+
+
+def search_result(mart: Datamart, ts: DataFrame, family: str = "boosted", rerun: bool = False) -> dict:
+    """The stored search of a model family for this training set, run when missing or stale."""
+    bank = model_bank(mart)
+    train = _train_rows(ts)
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
+    fingerprint = f"{stats['n']}:{stats['p']}"
+    path = os.path.join(bank.root, "_search", f"{model_name(family)}.json")
+    text = None if rerun else read_marker(mart.spark, path)
+    if text:
+        stored = json.loads(text)
+        if stored.get("fingerprint") == fingerprint:
+            return stored
+    result = training.search_boosted(train) if family == "boosted" else training.search_logistic(train)
+    result["fingerprint"] = fingerprint
+    write_marker(mart.spark, path, json.dumps(result, default=str))
+    return result
+
+
+def hyperparameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random search with five stratified folds over the boosting grid; one row per candidate."""
+    mart = Datamart(spark, source_dir)
+    result = search_result(mart, training_rows(mart), "boosted", rerun=True)
+    best = result["best"]
+    rows = [
+        (
+            int(c["maxIter"]), int(c["maxDepth"]), float(c["stepSize"]), float(c["subsamplingRate"]),
+            str(c["featureSubsetStrategy"]), float(c["minInfoGain"]), int(c["minInstancesPerNode"]),
+            float(c["score"]), all(c[k] == best[k] for k in best),
+        )
+        for c in result["candidates"]
+    ]
+    return spark.createDataFrame(
+        rows,
+        "maxIter int, maxDepth int, stepSize double, subsamplingRate double, featureSubsetStrategy string, "
+        "minInfoGain double, minInstancesPerNode int, cv_hard_auc double, chosen boolean",
+    )
+
+
+def banked_model(mart: Datamart, family: str = "boosted"):
+    """The banked model of a family, trained and banked first when the bank has none."""
+    bank = model_bank(mart)
+    name = model_name(family)
+    if not bank.has(name):
+        train_and_bank(mart, family)
+    return bank.load(name)
+
+
+def train_and_bank(mart: Datamart, family: str) -> DataFrame:
+    """Fit on the train split, bank the pipeline with its registry row; returns the training set."""
+    ts = training_rows(mart)
+    point = search_result(mart, ts, family)["best"]
+    model = training.fit_model(_train_rows(ts), family, point)
+    scored = training.score_rows(model, ts, keep=("Customer_ID", "snapshot_date", "split", "label"))
+    summary = training.evaluate(scored).collect()
+    model_bank(mart).save(model_name(family), family, model, summary, point)
+    return ts
+
+
+def _bank_and_score(mart: Datamart, family: str) -> DataFrame:
+    ts = train_and_bank(mart, family)
+    reloaded = model_bank(mart).load(model_name(family))
+    return training.score_rows(reloaded, ts, keep=("Customer_ID", "snapshot_date", "split", "label"))
+
+
+def predictions_path(mart: Datamart) -> str:
+    return mart.path("gold", "model_predictions")
+
+
+def train_boosted_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the boosted default model, bank it, backfill its scores; returns training-set scores."""
+    mart = Datamart(spark, source_dir)
+    out = _bank_and_score(mart, "boosted")
+    name = model_name("boosted")
+    scoring.score_months(spark, model_bank(mart).load(name), name, feature_store_frame(mart), BACKFILL_MONTHS, predictions_path(mart))
+    return out
+
+
+def train_logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the challenger logistic model with balanced class weights and bank it."""
+    return _bank_and_score(Datamart(spark, source_dir), "logistic")
+
+
+def model_experiments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AUC, Gini and F2 of the boosted and logistic models on train, test and out-of-time rows."""
+    mart = Datamart(spark, source_dir)
+    ts = training_rows(mart)
+    parts = []
+    for family in ("boosted", "logistic"):
+        model = banked_model(mart, family)
+        scored = training.score_rows(model, ts, keep=("split", "label"))
+        parts.append(training.evaluate(scored).withColumn("model_family", F.lit(family)))
+    ev = parts[0].unionByName(parts[1])
+    wide = ev.groupBy("model_family").pivot("split", ["train", "test", "oot"]).agg(
+        F.first("roc_auc").alias("auc"), F.first("gini").alias("gini"), F.first("f2").alias("f2")
+    )
+    cols = [f"{s}_{m}" for m in ("auc", "gini", "f2") for s in ("train", "test", "oot")]
+    return wide.select("model_family", *cols)
+
+
+def assemble_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows as the boosted model's numeric input vectors, in its stored column order."""
+    mart = Datamart(spark, source_dir)
+    model = banked_model(mart, "boosted")
+    prep = PipelineModel(stages=model.stages[:-1])
+    out = prep.transform(training_rows(mart))
+    return out.select("Customer_ID", "snapshot_date", "split", "label", vector_to_array("features").alias("features"))
+
+
+def score_cohort(
+    spark: SparkSession,
+    source_dir: str,
+    cohort: dt.date = dt.date(2024, 6, 1),
+    family: str = "boosted",
+    force: bool = False,
+) -> DataFrame:
+    """Score one application cohort with the banked model; skip a committed cohort unless forced."""
+    mart = Datamart(spark, source_dir)
+    name = model_name(family)
+    model = banked_model(mart, family)
+    path = predictions_path(mart)
+    committed = scoring.predictions(spark, path).where(
+        (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
+    )
+    if force or committed.limit(1).count() == 0:
+        scoring.replace_month(spark, model, name, feature_store_frame(mart), cohort, path)
+    return scoring.predictions(spark, path).where(
+        (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
+    )
+
+
+def score_backfill(spark: SparkSession, source_dir: str, family: str = "boosted") -> DataFrame:
+    """Score every month from training start to out-of-time end, skipping committed rows."""
+    mart = Datamart(spark, source_dir)
+    name = model_name(family)
+    model = banked_model(mart, family)
+    return scoring.score_months(spark, model, name, feature_store_frame(mart), BACKFILL_MONTHS, predictions_path(mart))
+
+
+def dag_catchup_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly schedule with catch-up for cohorts 2023-01 to 2025-01: score each due cohort
+    with the banked model, then monitor it.
+
+    Each month's result depends only on its own cohort, its matured labels and the fixed baseline,
+    so all due months are processed together: one scoring pass over the pending cohorts, then one
+    monitoring pass, giving the same tables as running the months one after another.
+    """
+    mart = Datamart(spark, source_dir)
+    name = model_name("boosted")
+    model = banked_model(mart, "boosted")
+    path = predictions_path(mart)
+    scoring.score_months(spark, model, name, feature_store_frame(mart), COHORTS, path)
+    scores = scoring.predictions(spark, path)
+    rows = monitoring.monitor(scores, label_frame(mart), name, COHORTS)
+    mart.write(rows, "gold", "scheduled_monitoring", ["model_name", "snapshot_date"])
+    return mart.read("gold", "scheduled_monitoring").select(*monitoring.METRIC_COLUMNS)
