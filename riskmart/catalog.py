@@ -61,6 +61,15 @@ def feature_store_frame(mart: Datamart) -> DataFrame:
     return gold.feature_store(attr, fin, clicks)
 
 
+def feature_store_table(mart: Datamart) -> DataFrame:
+    """The feature store written to the datamart and read back.
+
+    Scoring adds a long projection of fitted preprocessing; starting it from the stored table
+    keeps each scoring plan short instead of re-planning the whole feature build beneath it.
+    """
+    return mart.write(feature_store_frame(mart), "gold", "feature_store")
+
+
 # -- bronze -------------------------------------------------------------------------------------
 
 
@@ -592,28 +601,32 @@ def _train_rows(ts: DataFrame) -> DataFrame:
     return ts.where(F.col("split") == "train")
 
 
-def search_result(mart: Datamart, ts: DataFrame, family: str = "boosted", rerun: bool = False) -> dict:
-    """The stored search of a model family for this training set, run when missing or stale."""
+def search_result(
+    mart: Datamart, ts: DataFrame, family: str = "boosted", rerun: bool = False, points: list[dict] | None = None
+) -> dict:
+    """The stored search of a model family for this training set, run when missing or stale.
+
+    ``points`` replaces the sampled boosting grid (the preset samples 50 of its 1,944 points)."""
     bank = model_bank(mart)
     train = _train_rows(ts)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-    fingerprint = f"{stats['n']}:{stats['p']}"
+    fingerprint = f"{stats['n']}:{stats['p']}:{json.dumps(points, sort_keys=True, default=str)}"
     path = os.path.join(bank.root, "_search", f"{model_name(family)}.json")
     text = None if rerun else read_marker(mart.spark, path)
     if text:
         stored = json.loads(text)
         if stored.get("fingerprint") == fingerprint:
             return stored
-    result = training.search_boosted(train) if family == "boosted" else training.search_logistic(train)
+    result = training.search_boosted(train, points) if family == "boosted" else training.search_logistic(train)
     result["fingerprint"] = fingerprint
     write_marker(mart.spark, path, json.dumps(result, default=str))
     return result
 
 
-def hyperparameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
     """Random search with five stratified folds over the boosting grid; one row per candidate."""
     mart = Datamart(spark, source_dir)
-    result = search_result(mart, training_rows(mart), "boosted", rerun=True)
+    result = search_result(mart, training_rows(mart), "boosted", rerun=True, points=points)
     best = result["best"]
     rows = [
         (
@@ -630,42 +643,47 @@ def hyperparameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def banked_model(mart: Datamart, family: str = "boosted"):
+def banked_model(mart: Datamart, family: str = "boosted", points: list[dict] | None = None):
     """The banked model of a family, trained and banked first when the bank has none."""
     bank = model_bank(mart)
     name = model_name(family)
     if not bank.has(name):
-        train_and_bank(mart, family)
+        train_and_bank(mart, family, points)
     return bank.load(name)
 
 
-def train_and_bank(mart: Datamart, family: str) -> DataFrame:
+def training_scores(mart: Datamart, model: PipelineModel, family: str, ts: DataFrame) -> DataFrame:
+    """Scores of a model on every training-set row, written and read back before evaluation."""
+    scored = training.score_rows(model, ts, keep=("Customer_ID", "snapshot_date", "split", "label"))
+    return mart.write(scored, "gold", f"training_scores_{model_name(family)}")
+
+
+def train_and_bank(mart: Datamart, family: str, points: list[dict] | None = None) -> DataFrame:
     """Fit on the train split, bank the pipeline with its registry row; returns the training set."""
     ts = training_rows(mart)
-    point = search_result(mart, ts, family)["best"]
+    point = search_result(mart, ts, family, points=points)["best"]
     model = training.fit_model(_train_rows(ts), family, point)
-    scored = training.score_rows(model, ts, keep=("Customer_ID", "snapshot_date", "split", "label"))
-    summary = training.evaluate(scored).collect()
+    summary = training.evaluate(training_scores(mart, model, family, ts)).collect()
     model_bank(mart).save(model_name(family), family, model, summary, point)
     return ts
 
 
-def _bank_and_score(mart: Datamart, family: str) -> DataFrame:
-    ts = train_and_bank(mart, family)
+def _bank_and_score(mart: Datamart, family: str, points: list[dict] | None = None) -> DataFrame:
+    ts = train_and_bank(mart, family, points)
     reloaded = model_bank(mart).load(model_name(family))
-    return training.score_rows(reloaded, ts, keep=("Customer_ID", "snapshot_date", "split", "label"))
+    return training_scores(mart, reloaded, family, ts)
 
 
 def predictions_path(mart: Datamart) -> str:
     return mart.path("gold", "model_predictions")
 
 
-def train_boosted_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_boosted_model(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
     """Fit the boosted default model, bank it, backfill its scores; returns training-set scores."""
     mart = Datamart(spark, source_dir)
-    out = _bank_and_score(mart, "boosted")
+    out = _bank_and_score(mart, "boosted", points)
     name = model_name("boosted")
-    scoring.score_months(spark, model_bank(mart).load(name), name, feature_store_frame(mart), BACKFILL_MONTHS, predictions_path(mart))
+    scoring.score_months(spark, model_bank(mart).load(name), name, feature_store_table(mart), BACKFILL_MONTHS, predictions_path(mart))
     return out
 
 
@@ -680,8 +698,7 @@ def model_experiments(spark: SparkSession, source_dir: str) -> DataFrame:
     ts = training_rows(mart)
     parts = []
     for family in ("boosted", "logistic"):
-        model = banked_model(mart, family)
-        scored = training.score_rows(model, ts, keep=("split", "label"))
+        scored = training_scores(mart, banked_model(mart, family), family, ts)
         parts.append(training.evaluate(scored).withColumn("model_family", F.lit(family)))
     ev = parts[0].unionByName(parts[1])
     wide = ev.groupBy("model_family").pivot("split", ["train", "test", "oot"]).agg(
@@ -716,7 +733,7 @@ def score_cohort(
         (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
     )
     if force or committed.limit(1).count() == 0:
-        scoring.replace_month(spark, model, name, feature_store_frame(mart), cohort, path)
+        scoring.replace_month(spark, model, name, feature_store_table(mart), cohort, path)
     return scoring.predictions(spark, path).where(
         (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
     )
@@ -727,7 +744,7 @@ def score_backfill(spark: SparkSession, source_dir: str, family: str = "boosted"
     mart = Datamart(spark, source_dir)
     name = model_name(family)
     model = banked_model(mart, family)
-    return scoring.score_months(spark, model, name, feature_store_frame(mart), BACKFILL_MONTHS, predictions_path(mart))
+    return scoring.score_months(spark, model, name, feature_store_table(mart), BACKFILL_MONTHS, predictions_path(mart))
 
 
 def dag_catchup_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -742,8 +759,23 @@ def dag_catchup_run(spark: SparkSession, source_dir: str) -> DataFrame:
     name = model_name("boosted")
     model = banked_model(mart, "boosted")
     path = predictions_path(mart)
-    scoring.score_months(spark, model, name, feature_store_frame(mart), COHORTS, path)
+    scoring.score_months(spark, model, name, feature_store_table(mart), COHORTS, path)
     scores = scoring.predictions(spark, path)
     rows = monitoring.monitor(scores, label_frame(mart), name, COHORTS)
     mart.write(rows, "gold", "scheduled_monitoring", ["model_name", "snapshot_date"])
     return mart.read("gold", "scheduled_monitoring").select(*monitoring.METRIC_COLUMNS)
+
+
+FEATURE_PSI_COLUMNS = [
+    c for c in training.NUMERIC if c not in ("has_clickstream",) and c not in training.CALENDAR
+]
+
+
+def feature_psi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PSI of every numeric feature per application month against the fit-window baseline."""
+    mart = Datamart(spark, source_dir)
+    fs = feature_store_table(mart)
+    stacked = stack_columns(fs, FEATURE_PSI_COLUMNS, keep=["snapshot_date"]).withColumnRenamed("column_name", "feature")
+    base = stacked.where(in_months("snapshot_date", FIT_WINDOW_MONTHS))
+    out = metrics.psi(base, stacked, "value", ["feature"], ["snapshot_date"])
+    return out.select("feature", "snapshot_date", "values", "psi")
