@@ -25,7 +25,7 @@ from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabu
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
 from riskmart.plans import bronze, gold, monitoring, scoring, silver, training
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
-from riskmart.sources.tables import in_months, month_spine, read_marker, write_marker
+from riskmart.sources.tables import in_months, local_frame, month_spine, read_marker, write_marker
 
 # -- shared plan fragments ----------------------------------------------------------------------
 
@@ -539,7 +539,7 @@ def _fit_rows(mart: Datamart) -> DataFrame:
 
 
 def _stats_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def imputation_stats(spark: SparkSession, source_dir: str) -> DataFrame:

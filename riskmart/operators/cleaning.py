@@ -1,8 +1,8 @@
 """Table-level cleaning operators: schema enforcement, outlier fences, token counts and fills.
 
 Each takes and returns a DataFrame and only adds expressions to the plan; statistics that must be
-known before a projection (the outlier fences) are computed by one distributed aggregate and joined
-back as a one-row broadcast table, never pulled into the projection as per-row Python work.
+known before a projection (the outlier fences, one number per column) are computed by one
+distributed aggregate and enter the projection as literals, never as per-row Python work.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from riskmart.functions.text import parse_number, trim_whitespace
 from riskmart.operators.quantiles import LOWER_RANK, exact_quantiles
+from riskmart.sources.tables import local_frame
 
 _NUMERIC = ("int", "bigint", "float", "double", "smallint", "tinyint")
 
@@ -59,7 +60,7 @@ def fence_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5, approx_accur
         F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
         F.max("n").alias("non_null"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = local_frame(df.sparkSession, [(c,) for c in cols], "column_name string")
     out = names.join(wide, "column_name", "left")
     return out.select(
         "column_name",

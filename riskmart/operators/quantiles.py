@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskmart.sources.tables import local_frame
+
 LINEAR = "linear"  # interpolate at position p * (n - 1) of the sorted values
 LOWER_RANK = "lower_rank"  # smallest value whose cumulative share reaches p
 
@@ -116,7 +118,7 @@ def exact_quantiles(
                 T.StructField("n", T.LongType(), False),
             ]
         )
-        return spark.createDataFrame(rows, schema)
+        return local_frame(spark, rows, schema)
     finally:
         data.unpersist()
 
@@ -139,7 +141,7 @@ def _ranges_frame(spark, by, key_types, ranges, ids):
         ]
     )
     rows = [(*ranges[i][0], i, float(ranges[i][1]), float(ranges[i][2])) for i in ids]
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return F.broadcast(local_frame(spark, rows, schema))
 
 
 def _targets_frame(spark, pending, ranges, ids):
@@ -155,7 +157,7 @@ def _targets_frame(spark, pending, ranges, ids):
             T.StructField("_rank", T.LongType(), False),
         ]
     )
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return F.broadcast(local_frame(spark, rows, schema))
 
 
 def _in_ranges(data, by, rframe):

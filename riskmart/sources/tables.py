@@ -170,3 +170,23 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return str(data)
+
+
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema) -> DataFrame:
+    """A small DataFrame of literal rows, planned on the JVM side (no Python worker round trip).
+
+    Meant for statistics, bin edges and parameter tables whose size is fixed by configuration.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]
+    )
