@@ -100,35 +100,36 @@ def write_table(
         df.write.mode("overwrite").parquet(path)
         return
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    requested = list(months) if months is not None and isinstance(partition_by, str) else []
+    observation = None
+    if requested:
+        # Rows per requested month, counted while writing (no second pass over the data).
+        from pyspark.sql import Observation
+
+        observation = Observation("months_written")
+        df = df.observe(
+            observation,
+            *[F.count_if(F.col(partition_by) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(requested)],
+        )
     prior = _conf(spark, "spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         df.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior or "static")
-    if months is not None and isinstance(partition_by, str):
-        _clear_empty_months(spark, path, partition_by, list(months), df.schema)
+    if observation is not None:
+        counts = observation.get
+        empty = [m for i, m in enumerate(requested) if not counts.get(f"m{i}")]
+        _clear_months(spark, path, partition_by, empty, df.schema)
 
 
-def _clear_empty_months(spark: SparkSession, path: str, part: str, months: list[dt.date], schema) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    written = set()
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(f"{part}=") and any(
-                not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(status.getPath())
-            ):
-                written.add(name.split("=", 1)[1])
-    missing = [m for m in months if m.isoformat() not in written]
-    if not missing:
+def _clear_months(spark: SparkSession, path: str, part: str, months: list[dt.date], schema) -> None:
+    """Replace the given month partitions by one empty file each."""
+    if not months:
         return
     data_cols = [f for f in schema.fields if f.name != part]
     empty = spark.createDataFrame([], schema=type(schema)(data_cols))
-    for m in missing:
+    for m in months:
         target = os.path.join(path, f"{part}={m.isoformat()}")
         empty.coalesce(1).write.mode("overwrite").parquet(target)
 
