@@ -14,7 +14,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
