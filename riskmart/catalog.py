@@ -515,8 +515,12 @@ def model_name(family: str, train_date: dt.date = credit.TRAIN_DATE) -> str:
 
 
 def training_rows(mart: Datamart) -> DataFrame:
-    """The training set, written once per build of the datamart and read back (cuts lineage)."""
-    ts = training.training_set(feature_store_frame(mart), label_frame(mart))
+    """The training set, written and read back (cuts lineage).
+
+    It is built from the stored feature store, so the feature build runs once even though the
+    split first counts the classes and then writes the rows.
+    """
+    ts = training.training_set(feature_store_table(mart), label_frame(mart))
     return mart.write(ts, "gold", "training_set")
 
 

@@ -43,3 +43,13 @@ def test_build_is_idempotent_and_resumable(spark, scratch_dir):
     # Reruns replace tables: no stage has appended its rows twice.
     assert mart.read("gold", "label_store").count() == mart.read("silver", "loan_daily").where("mob = 6").count()
     assert mart.read("silver", "loan_daily").count() == mart.read("bronze", "loan_ledger").count()
+
+
+def test_csv_round_trip_keeps_text_exactly(spark, scratch_dir):
+    from riskmart.sources.feeds import read_csv_feed, read_feed, write_csv
+
+    src = read_feed(spark, data_dir("sf0.001"), "customer_attributes")
+    path = os.path.join(scratch_dir, "attributes_csv")
+    write_csv(src, path)
+    back = read_csv_feed(spark, path, "customer_attributes")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
