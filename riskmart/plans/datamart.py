@@ -18,6 +18,7 @@ from riskmart import credit
 from riskmart.plans import bronze, gold, silver
 from riskmart.sources.feeds import read_feed
 from riskmart.sources.tables import (
+    add_months,
     datamart_root,
     month_spine,
     path_exists,
@@ -175,6 +176,4 @@ class Datamart:
 def label_months() -> list[dt.date]:
     """Observation months of the label store: ledger months from month on book six onwards."""
     first = LEDGER_MONTH_LIST[0]
-    from riskmart.sources.tables import add_months
-
     return [m for m in LEDGER_MONTH_LIST if m >= add_months(first, credit.LABEL_MOB)]

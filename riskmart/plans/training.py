@@ -127,7 +127,7 @@ def boosted_param_maps(gbt, points: list[dict]) -> list:
     return maps
 
 
-def search_boosted(train: DataFrame, points: list[dict] | None = None, parallelism: int = 8) -> dict:
+def search_boosted(train: DataFrame, points: list[dict] | None = None, parallelism: int = 16) -> dict:
     """Random search with stratified folds over the boosting grid; returns the chosen point and
     the average fold metric of every candidate."""
     if points is None:

@@ -57,6 +57,7 @@ def test_float_amounts_keep_ledger_precision(spark):
 
 
 def test_age_ssn_occupation(spark, ansi):
+    # Made-up customer names and SSN-shaped strings, for the test only.
     rows = [("C", "N, \"x\"", a, s, o, D(2023, 1, 1)) for a, s, o in [
         ("34_", "123-45-6789", "_______"), ("34__", "12-345-6789", "Doctor"), ("0", None, None),
         ("120", "123-45-6789", "Writer"), ("121", "x", "Writer"), (None, "", "_"),
