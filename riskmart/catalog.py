@@ -614,7 +614,7 @@ def search_result(
     bank = model_bank(mart)
     train = _train_rows(ts)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-    fingerprint = f"{stats['n']}:{stats['p']}:{json.dumps(points, sort_keys=True, default=str)}"
+    fingerprint = f"{stats['n']}:{stats['p']}:score_auc:{json.dumps(points, sort_keys=True, default=str)}"
     path = os.path.join(bank.root, "_search", f"{model_name(family)}.json")
     text = None if rerun else read_marker(mart.spark, path)
     if text:
@@ -636,14 +636,15 @@ def hyperparameter_search(spark: SparkSession, source_dir: str, points: list[dic
         (
             int(c["maxIter"]), int(c["maxDepth"]), float(c["stepSize"]), float(c["subsamplingRate"]),
             str(c["featureSubsetStrategy"]), float(c["minInfoGain"]), int(c["minInstancesPerNode"]),
-            float(c["score"]), all(c[k] == best[k] for k in best),
+            float(c["score"]), result.get("scorer", "score_auc"), all(c[k] == best[k] for k in best),
         )
         for c in result["candidates"]
     ]
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         rows,
         "maxIter int, maxDepth int, stepSize double, subsamplingRate double, featureSubsetStrategy string, "
-        "minInfoGain double, minInstancesPerNode int, cv_hard_auc double, chosen boolean",
+        "minInfoGain double, minInstancesPerNode int, cv_score double, scorer string, chosen boolean",
     )
 
 

@@ -127,7 +127,9 @@ def boosted_param_maps(gbt, points: list[dict]) -> list:
     return maps
 
 
-def search_boosted(train: DataFrame, points: list[dict] | None = None, parallelism: int = 16) -> dict:
+def search_boosted(
+    train: DataFrame, points: list[dict] | None = None, parallelism: int = 16, scorer: str = "score_auc"
+) -> dict:
     """Random search with stratified folds over the boosting grid; returns the chosen point and
     the average fold metric of every candidate."""
     if points is None:
@@ -137,11 +139,12 @@ def search_boosted(train: DataFrame, points: list[dict] | None = None, paralleli
     try:
         gbt = models.boosted()
         maps = boosted_param_maps(gbt, points)
-        cv = models.search(data, gbt, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism)
+        cv = models.search(data, gbt, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism, scorer=scorer)
         best = int(max(range(len(maps)), key=lambda i: cv.avgMetrics[i]))
         chosen = {p.name: v for p, v in maps[best].items()}
         return {
             "best": chosen,
+            "scorer": scorer,
             "candidates": [{**{p.name: v for p, v in m.items()}, "score": s} for m, s in zip(maps, cv.avgMetrics)],
             "points": len(points),
         }
@@ -149,7 +152,7 @@ def search_boosted(train: DataFrame, points: list[dict] | None = None, paralleli
         data.unpersist()
 
 
-def search_logistic(train: DataFrame, parallelism: int = 8) -> dict:
+def search_logistic(train: DataFrame, parallelism: int = 8, scorer: str = "score_auc") -> dict:
     """Five-fold search over C and the penalty of the logistic model."""
     stages, _ = fit_preprocessing(train, "logistic")
     n = train.count()
@@ -162,10 +165,11 @@ def search_logistic(train: DataFrame, parallelism: int = 8) -> dict:
             for C in credit.LOGISTIC_C:
                 maps.append({lr.regParam: 1.0 / (C * max(n, 1)), lr.elasticNetParam: 1.0 if pen == "l1" else 0.0})
                 labels.append({"C": C, "penalty": pen})
-        cv = models.search(data, lr, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism)
+        cv = models.search(data, lr, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism, scorer=scorer)
         best = int(max(range(len(maps)), key=lambda i: cv.avgMetrics[i]))
         return {
             "best": labels[best],
+            "scorer": scorer,
             "candidates": [{**lab, "score": s} for lab, s in zip(labels, cv.avgMetrics)],
             "points": len(maps),
         }
