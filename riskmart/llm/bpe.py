@@ -14,6 +14,7 @@ merge, and the arcs that texts use are worked out once and kept in a transition
 from __future__ import annotations
 
 import itertools
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +40,10 @@ class Automaton:
         self.arcs: dict[tuple[int, int], bool] = {}
         for rank, (left, right) in enumerate(vocab.merges):
             self._add_gadget(rank, vocab.ids[left], vocab.ids[right], vocab.ids[left + right])
-        self.tokens = {self.labels[i]: i for i in itertools.chain(map(vocab.ids.__getitem__, vocabulary.byte_symbols()), self.parts)}
-        self.longest = max(map(len, self.tokens))
-        self.words: dict[str, np.ndarray] = {}
+        tokens = {self.labels[i]: i for i in itertools.chain(map(vocab.ids.__getitem__, vocabulary.byte_symbols()), self.parts)}
+        # tokens by their bytes, and -1 for bytes that only begin a token
+        self.tokens = {label[:n]: -1 for label in tokens for n in range(1, len(label))} | tokens
+        self.words = _Words(self)
 
     def _add_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
         if merged not in self.parts and self._follows(left, right, rank):
@@ -64,49 +66,60 @@ class Automaton:
             else:  # the state is a copy of the one that its right part entered
                 state, time = self.parts[state][1], entered
 
-    def encode_word(self, word: str) -> np.ndarray:
+    def encode_word(self, word: str) -> list[int]:
         """Token ids of one pre-split word.
 
-        For each position, exactly one token ends the accepted cut of the bytes before it. It is found
-        from the states at earlier positions through the transition table.
+        For each position, exactly one token ends the accepted cut of the bytes before it. It is found from the
+        state at an earlier position, through the transition table.
         """
         data = word.encode("utf-8", "replace")
-        arcs, tokens = self.arcs, self.tokens
-        last = [-1]  # the token that enters the state at each position
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+        arcs, tokens, last = self.arcs, self.tokens, [None] * (len(data) + 1)
+        last[0] = -1
+        for start in range(len(data)):
+            state = last[start]  # the token that enters the state at this position
+            for end in range(start + 1, len(data) + 1):
                 token = tokens.get(data[start:end])
                 if token is None:
-                    continue
-                state = last[start]
-                if state < 0:
                     break
-                if (allowed := arcs.get((state, token))) is None:
+                if token < 0 or last[end] is not None:
+                    continue
+                if state >= 0 and (allowed := arcs.get((state, token))) is None:
                     arcs[state, token] = allowed = self._follows(state, token, len(self.vocab.merges))
-                if allowed:
-                    break
-            last.append(token)
+                if state < 0 or allowed:
+                    last[end] = token
         out, end = [], len(data)
         while end:
             out.append(last[end])
             end -= len(self.labels[last[end]])
-        return np.array(out[::-1], np.int32)
+        return out[::-1]
 
-    def encode(self, text: str) -> list[np.ndarray]:
-        """Token ids of a text, word by word."""
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as 32-bit integers."""
         out = []
         for k, piece in enumerate(self.vocab.pieces(text)):
             if k % 2:
-                out.append(np.array([self.vocab.special[piece]], np.int32))
-                continue
-            for word in self.vocab.split(piece):
-                if (ids := self.words.get(word)) is None:
-                    if len(self.words) >= vocabulary.REMEMBERED:
-                        self.words.clear()
-                        self.arcs.clear()
-                    self.words[word] = ids = self.encode_word(word)
-                out.append(ids)
-        return out
+                out.append(_packed([self.vocab.special[piece]]))
+            else:
+                out.extend(map(self.words.__getitem__, self.vocab.split(piece)))
+        return b"".join(out)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"{len(ids)}i", *ids)
+
+
+class _Words(dict):
+    """Packed token ids of words, worked out when a word is first seen."""
+
+    def __init__(self, machine: Automaton):
+        self.machine = machine
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= vocabulary.REMEMBERED:
+            self.clear()
+            self.machine.arcs.clear()
+        self[word] = ids = _packed(self.machine.encode_word(word))
+        return ids
 
 
 _automata: dict[str, Automaton] = {}
@@ -133,8 +146,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         machine = automaton(spec.value)
         for batch in slices(batches):
             found = [machine.encode(text) for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *(sum(map(len, ids)) for ids in found)], dtype=np.int32)
-            flat = np.concatenate([np.empty(0, np.int32), *itertools.chain.from_iterable(found)])
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            flat = np.frombuffer(b"".join(found), np.int32)
             yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))

@@ -146,7 +146,7 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
     """
     telling = telling_features(texts, toxic)
     is_telling: dict[str, bool] = {}
-    places: dict[str, list[int]] = {}
+    places: dict[str, np.ndarray] = {}
     marked, plain = [], []
     for i, words in enumerate(texts):
         for word in set(words) - is_telling.keys():
@@ -162,15 +162,15 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
         weights[0] = -10
         return weights, moves
     lengths = np.array([len(p[0]) for p in pieces])
-    at, rows, labels = [], [], np.zeros((lengths[0], len(pieces)))
+    at, cells, labels = [], [], np.zeros((lengths[0], len(pieces)))
     for k, (part, marks) in enumerate(pieces):
         labels[: len(part), k] = marks
         for t, word in enumerate(part):
             if word not in places:
-                places[word] = _places(word)
-            at.extend(places[word])
-            rows.extend([t * len(pieces) + k] * len(places[word]))
-    at, rows = np.array(at), np.array(rows)
+                places[word] = np.array(_places(word), np.int32)
+            at.append(places[word])
+            cells.append(t * len(pieces) + k)
+    rows, at = np.repeat(np.array(cells, np.int32), list(map(len, at))), np.concatenate(at)
     inside = np.arange(lengths[0])[:, None] < lengths
     pairs = inside[1:]
     before, here = labels[:-1][pairs].astype(int), labels[1:][pairs].astype(int)
