@@ -17,9 +17,9 @@ from riskmart.llm.common import SPACE, let, stored, word_list
 #: Measures with an adaptive upper threshold: how each is made, and the least width of the usual range.
 #: The least width keeps groups in which nearly all values are equal from rejecting ordinary texts.
 ADAPTIVE = {
-    "symbols_per_word": (F.expr("n_symbols / n_words"), 0.1),
-    "duplicate_line_share": (F.expr("n_dup_lines / n_lines"), 0.2),
-    "chars_per_word": (F.expr("word_chars / n_words"), 2.0),
+    "symbols_per_word": ("n_symbols / n_words", 0.1),
+    "duplicate_line_share": ("n_dup_lines / n_lines", 0.2),
+    "chars_per_word": ("word_chars / n_words", 2.0),
 }
 
 
@@ -99,7 +99,7 @@ def quality_verdicts(
     measured = stored(measured, "quality")
 
     quartiles = [
-        F.percentile_approx(value, [0.25, 0.75], accuracy).alias(name) for name, (value, _) in ADAPTIVE.items()
+        F.percentile_approx(F.expr(value), [0.25, 0.75], accuracy).alias(name) for name, (value, _) in ADAPTIVE.items()
     ]
     usual = measured.where("not base_failed").groupBy("lang", "source").agg(*quartiles)
     limits = usual.select(
@@ -113,7 +113,7 @@ def quality_verdicts(
     judged = measured.join(limits, same, "left")
     usual_enough = F.lit(True)
     for name, (value, _) in ADAPTIVE.items():
-        usual_enough &= value <= F.col(f"max_{name}")
+        usual_enough &= F.expr(value) <= F.col(f"max_{name}")
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(usual_enough, F.lit(True)))
     return judged.withColumn("kept", kept).drop("group_lang", "group_source")
 

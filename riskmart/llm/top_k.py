@@ -105,6 +105,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256)
             best = np.partition(bins, -k, axis=1)[:, -k:] if bins.shape[1] > k else bins
             at = np.broadcast_to(np.arange(len(ids))[:, None], best.shape)[best >= 0]
             (at, found), n = np.unique(np.stack([at, best[best >= 0].astype(np.int64)]), axis=1, return_counts=True)
+            short = np.flatnonzero(above < 0)  # queries with too few candidates stay in, at the bottom
+            at, found, n = (np.concatenate(x) for x in ((at, short), (found, 0 * short), (n, 0 * short)))
             low = np.where(np.isfinite(low), low, 0)
             return [np.full(len(at), pair["block"]), ids[at], low[at], above[at], found, n]
 

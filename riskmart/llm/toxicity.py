@@ -176,6 +176,7 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
     before, here = labels[:-1][pairs].astype(int), labels[1:][pairs].astype(int)
     seen = np.bincount(2 * before + here, minlength=4).reshape(2, 2)
     theta = np.zeros(DIMS + 4)
+    theta[0] = math.log((labels.sum() + 1) / inside.sum())  # what is expected of a word never seen
     momentum, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):  # Adam on the whole sample
         weights, moves = theta[:DIMS], theta[DIMS:].reshape(2, 2)
@@ -195,11 +196,14 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
 
 
 def _summary(found: list[np.ndarray]) -> np.ndarray:
-    """Per document: 1, log odds of the likeliest token, log of the expected number of toxic tokens."""
+    """Per document: 1, log odds of the likeliest token, log of the expected number of toxic ones.
+
+    Tokens below a tenth don't add to the number, or long texts of unknown words would gather one.
+    """
     best = np.array([p.max() if len(p) else 0.0 for p in found])
     best = np.clip(best, 1e-6, 1 - 1e-6)
-    total = np.array([p.sum() for p in found])
-    return np.stack([np.ones(len(found)), np.log(best / (1 - best)), np.log(total + 1e-6)], axis=1)
+    total = np.array([p[p > 0.1].sum() for p in found])
+    return np.stack([np.ones(len(found)), np.log(best / (1 - best)), np.log(total + 1e-2)], axis=1)
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
