@@ -62,12 +62,12 @@ def feature_store_frame(mart: Datamart) -> DataFrame:
 
 
 def feature_store_table(mart: Datamart) -> DataFrame:
-    """The feature store written to the datamart and read back.
+    """The stored feature store, built first if the feeds have changed since.
 
     Scoring adds a long projection of fitted preprocessing; starting it from the stored table
     keeps each scoring plan short instead of re-planning the whole feature build beneath it.
     """
-    return mart.write(feature_store_frame(mart), "gold", "feature_store")
+    return mart.once("gold", "feature_store", lambda: feature_store_frame(mart))
 
 
 # -- bronze -------------------------------------------------------------------------------------
@@ -216,7 +216,7 @@ def leak_free_clickstream_features(spark: SparkSession, source_dir: str) -> Data
 def gold_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 59-column feature store."""
     mart = Datamart(spark, source_dir)
-    return mart.write(feature_store_frame(mart), "gold", "feature_store")
+    return mart.once("gold", "feature_store", lambda: feature_store_frame(mart))
 
 
 def datamart_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,13 +515,12 @@ def model_name(family: str, train_date: dt.date = credit.TRAIN_DATE) -> str:
 
 
 def training_rows(mart: Datamart) -> DataFrame:
-    """The training set, written and read back (cuts lineage).
+    """The stored training set, built first if the feeds have changed since.
 
     It is built from the stored feature store, so the feature build runs once even though the
     split first counts the classes and then writes the rows.
     """
-    ts = training.training_set(feature_store_table(mart), label_frame(mart))
-    return mart.write(ts, "gold", "training_set")
+    return mart.once("gold", "training_set", lambda: training.training_set(feature_store_table(mart), label_frame(mart)))
 
 
 def training_set(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -663,10 +662,19 @@ def training_scores(mart: Datamart, model: PipelineModel, family: str, ts: DataF
     return mart.write(scored, "gold", f"training_scores_{model_name(family)}")
 
 
+def chosen_point(mart: Datamart, family: str) -> dict:
+    """What the last search of a model family chose, or the preset point if none was run."""
+    text = read_marker(mart.spark, os.path.join(model_bank(mart).root, "_search", f"{model_name(family)}.json"))
+    return json.loads(text)["best"] if text else credit.PRESET_POINTS[family]
+
+
 def train_and_bank(mart: Datamart, family: str, points: list[dict] | None = None) -> DataFrame:
-    """Fit on the train split, bank the pipeline with its registry row; returns the training set."""
+    """Fit on the train split, bank the pipeline with its registry row; returns the training set.
+
+    A search runs only if ``points`` gives it what to try.
+    """
     ts = training_rows(mart)
-    point = search_result(mart, ts, family, points=points)["best"]
+    point = search_result(mart, ts, family, points=points)["best"] if points else chosen_point(mart, family)
     model = training.fit_model(_train_rows(ts), family, point)
     summary = training.evaluate(training_scores(mart, model, family, ts)).collect()
     model_bank(mart).save(model_name(family), family, model, summary, point)
@@ -679,8 +687,9 @@ def _bank_and_score(mart: Datamart, family: str, points: list[dict] | None = Non
     return training_scores(mart, reloaded, family, ts)
 
 
-def predictions_path(mart: Datamart) -> str:
-    return mart.path("gold", "model_predictions")
+def predictions_path(mart: Datamart, family: str = "boosted") -> str:
+    """Where the predictions of the banked model lie; a model trained anew has its own."""
+    return os.path.join(mart.path("gold", "model_predictions"), model_bank(mart).version(model_name(family)))
 
 
 def train_boosted_model(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
@@ -733,7 +742,7 @@ def score_cohort(
     mart = Datamart(spark, source_dir)
     name = model_name(family)
     model = banked_model(mart, family)
-    path = predictions_path(mart)
+    path = predictions_path(mart, family)
     committed = scoring.predictions(spark, path).where(
         (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
     )
@@ -749,7 +758,7 @@ def score_backfill(spark: SparkSession, source_dir: str, family: str = "boosted"
     mart = Datamart(spark, source_dir)
     name = model_name(family)
     model = banked_model(mart, family)
-    return scoring.score_months(spark, model, name, feature_store_table(mart), BACKFILL_MONTHS, predictions_path(mart))
+    return scoring.score_months(spark, model, name, feature_store_table(mart), BACKFILL_MONTHS, predictions_path(mart, family))
 
 
 def dag_catchup_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,3 +121,12 @@ SEARCH_FOLDS = 5
 # Logistic regression grid: inverse penalty strength C and the penalty kind.
 LOGISTIC_C = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 LOGISTIC_PENALTIES = ["l1", "l2"]
+
+#: Parameters to train with where no search was run: the boosted ones are what a full search of the grid chose.
+PRESET_POINTS = {
+    "boosted": {
+        "maxIter": 300, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.8",
+        "minInfoGain": 0.5, "minInstancesPerNode": 20,
+    },
+    "logistic": {"C": 0.1, "penalty": "l2"},
+}

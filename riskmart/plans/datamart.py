@@ -20,10 +20,13 @@ from riskmart.sources.feeds import read_feed
 from riskmart.sources.tables import (
     add_months,
     datamart_root,
+    latest_version,
     month_spine,
+    new_version,
     path_exists,
     read_marker,
     read_month_table,
+    state_of,
     write_marker,
     write_table,
 )
@@ -31,6 +34,9 @@ from riskmart.sources.tables import (
 LEDGER_MONTH_LIST = month_spine(*credit.LEDGER_MONTHS)
 CLICKSTREAM_MONTH_LIST = month_spine(*credit.CLICKSTREAM_MONTHS)
 
+#: Feeds that the feature store and the training set are made from.
+FEEDS = ("loan_ledger", "clickstream", "customer_attributes", "customer_financials")
+
 
 class Datamart:
     """Tables of one set of source feeds under one root folder."""
@@ -52,7 +58,7 @@ class Datamart:
         )
 
     def read(self, layer: str, name: str, columns: list[str] | None = None, months=None) -> DataFrame:
-        path = self.path(layer, name)
+        path = latest_version(self.spark, self.path(layer, name)) or self.path(layer, name)
         df = read_month_table(self.spark, path, months) if months is not None else self.spark.read.parquet(path)
         return df.select(*columns) if columns else df
 
@@ -63,12 +69,26 @@ class Datamart:
         name: str,
         partition_by: str | None = None,
         months=None,
+        tag: str = "",
     ) -> DataFrame:
-        """Write a table (replacing it, or only the requested months) and return it read back."""
+        """Write a table (a new version of it, or only the requested months) and return it read back.
+
+        Versions leave earlier ones as they are, so jobs that read a table never lose its files.
+        """
         columns = df.columns
+        if partition_by is None:
+            path = new_version(self.path(layer, name), tag)
+            df.write.parquet(path)
+            return self.spark.read.parquet(path).select(*columns)
         write_table(df, self.path(layer, name), partition_by=partition_by, months=months)
         return self.read(layer, name, columns)
 
+    def once(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if it was built from the feeds as they are now, else built and stored."""
+        tag = state_of(self.spark, [f"{self.source_dir}/{feed}.parquet" for feed in FEEDS])
+        path = latest_version(self.spark, self.path(layer, name), tag)
+        return self.spark.read.parquet(path) if path else self.write(build(), layer, name, tag=tag)
+
     # -- bronze -----------------------------------------------------------------------------
     def bronze_ledger(self, months=LEDGER_MONTH_LIST) -> DataFrame:
         return self.write(bronze.land_months(self.feed("loan_ledger"), months), "bronze", "loan_ledger", "snapshot_date", months)

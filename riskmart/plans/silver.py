@@ -90,7 +90,7 @@ def silver_attributes(raw: DataFrame, keep=()) -> DataFrame:
         "Customer_ID",
         "Name",
         age.alias("Age"),
-        null_unless_matches("SSN", r"^\d{3}-\d{2}-\d{4}$").alias("SSN"),
+        null_unless_matches("SSN", r"^\d{3}-\d{2}-\d{4}\z").alias("SSN"),
         null_if_in("Occupation", ["_______"]).alias("Occupation"),
         F.col("snapshot_date").cast("date").alias("snapshot_date"),
         *keep,
@@ -142,7 +142,7 @@ SILVER_FINANCIAL_COLUMNS = (
     + ["Spending_Behaviour", "Payments_Size"]
 )
 
-BEHAVIOUR_PATTERN = r"^[A-Za-z]+_spent_[A-Za-z]+_value_payments$"
+BEHAVIOUR_PATTERN = r"^[A-Za-z]+_spent_[A-Za-z]+_value_payments\z"
 
 
 def parse_financials(raw: DataFrame) -> DataFrame:

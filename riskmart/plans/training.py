@@ -23,7 +23,7 @@ from riskmart.operators import metrics, models
 from riskmart.operators.preprocessing import Assemble, Impute, MissingAware, OneHot, Standardize
 from riskmart.operators.splits import stratified_split, temporal_split
 from riskmart.plans.gold import FEATURE_STORE_COLUMNS
-from riskmart.sources.tables import add_months, path_exists, write_table
+from riskmart.sources.tables import add_months, latest_version, new_version, path_exists, write_marker, write_table
 
 CALENDAR = ["snapshot_year", "snapshot_month", "snapshot_quarter"]
 FEATURES = [c for c in FEATURE_STORE_COLUMNS if c not in ("Customer_ID", "snapshot_date")] + CALENDAR
@@ -133,7 +133,9 @@ def search_boosted(
     """Random search with stratified folds over the boosting grid; returns the chosen point and
     the average fold metric of every candidate."""
     if points is None:
-        points = models.sample_points(credit.BOOSTED_GRID, credit.BOOSTED_SEARCH_POINTS, credit.SPLIT_SEED)
+        # points that differ only in what the classifier doesn't have would be the same candidate
+        grid = {k: v for k, v in credit.BOOSTED_GRID.items() if k in models.GBT_PARAMS}
+        points = models.sample_points(grid, credit.BOOSTED_SEARCH_POINTS, credit.SPLIT_SEED)
     stages, _ = fit_preprocessing(train, "boosted")
     data = prepared(train, stages, "label", models.positive_weight("label", credit.POSITIVE_WEIGHT))
     try:
@@ -243,7 +245,7 @@ REGISTRY_SCHEMA = T.StructType(
 
 
 class ModelBank:
-    """Banked pipelines under ``<root>/<model_name>`` and one registry row per model name."""
+    """Banked pipelines under ``<root>/<model_name>``, a version each time, and one registry row per model name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -257,7 +259,9 @@ class ModelBank:
         return os.path.join(self.root, "_registry")
 
     def save(self, name: str, family: str, model: PipelineModel, summary: list, point: dict, train_date=credit.TRAIN_DATE):
-        model.write().overwrite().save(self.model_path(name))
+        path = new_version(self.model_path(name))
+        model.save(path)
+        write_marker(self.spark, os.path.join(path, "_SUCCESS"))
         oot_start = add_months(train_date, -credit.OOT_MONTHS)
         row = (
             name,
@@ -272,7 +276,7 @@ class ModelBank:
             {r["split"]: float(r["gini"]) for r in summary if r["gini"] is not None},
             json.dumps(point, sort_keys=True, default=str),
             list(model.stages[-2].getInputCols()),
-            self.model_path(name),
+            path,
             dt.datetime.now(dt.timezone.utc),
         )
         new = self.spark.createDataFrame([row], REGISTRY_SCHEMA)
@@ -283,10 +287,14 @@ class ModelBank:
         write_table(new.coalesce(1), self.registry_path)
 
     def load(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self.model_path(name))
+        return PipelineModel.load(latest_version(self.spark, self.model_path(name)))
+
+    def version(self, name: str) -> str:
+        """Name of the model's newest version, another after each training."""
+        return os.path.basename(latest_version(self.spark, self.model_path(name)))
 
     def has(self, name: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.model_path(name), "metadata"))
+        return latest_version(self.spark, self.model_path(name)) is not None
 
     def registry(self) -> DataFrame:
         return self.spark.read.parquet(self.registry_path)

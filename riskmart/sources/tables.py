@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,18 +113,45 @@ def write_table(
             observation,
             *[F.count_if(F.col(partition_by) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(requested)],
         )
-    prior = _conf(spark, "spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*parts).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior or "static")
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     if observation is not None:
         counts = observation.get
         empty = [m for i, m in enumerate(requested) if not counts.get(f"m{i}")]
         _clear_months(spark, path, partition_by, empty, df.schema)
 
 
+def new_version(path: str, tag: str = "") -> str:
+    """Folder for a new version of the table at ``path``; names sort by time."""
+    return os.path.join(path, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{tag}")
+
+
+def latest_version(spark: SparkSession, path: str, tag: str | None = None) -> str | None:
+    """The newest complete version of a table, or the newest one with ``tag``; None if there is none.
+
+    A version counts once its ``_SUCCESS`` file is there. Readers keep the version that they opened,
+    as no later write touches it.
+    """
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    names = sorted((str(s.getPath().getName()) for s in fs.listStatus(p)), reverse=True)
+    for name in names:
+        wanted = name.startswith("v-") and (tag is None or name.endswith(f"-{tag}"))
+        if wanted and path_exists(spark, os.path.join(path, name, "_SUCCESS")):
+            return os.path.join(path, name)
+    return None
+
+
+def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Short digest of the files' names, sizes and times, to tell whether inputs have changed."""
+    seen = []
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        if fs.exists(p):
+            seen += [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def _clear_months(spark: SparkSession, path: str, part: str, months: list[dt.date], schema) -> None:
     """Replace the given month partitions by one empty file each."""
     if not months:
