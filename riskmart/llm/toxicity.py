@@ -11,7 +11,9 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import sys
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -108,19 +110,27 @@ def telling_features(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     text don't add to that. Texts that none of these explains then get the fewest features that do, each
     next one being that of most such texts, and of three at least.
     """
+    features = lambda words: {f for word in set(words) for f in word_features(word)}
+    # counts first, so that only features that may tell something are kept track of
+    times: Counter[str] = Counter()
+    for i in np.flatnonzero(toxic):
+        times.update(features(texts[i]))
+    times = Counter({f: n for f, n in times.items() if n > 2})
+    outside = dict.fromkeys(times, 0)
+    for i in np.flatnonzero(~toxic):
+        for f in features(texts[i]):
+            if f in outside:
+                outside[f] += 1
+    ratio = toxic.sum() / max(1, (~toxic).sum())
+    telling = {f for f, n in times.items() if outside[f] * ratio <= 0.02 * n}
     inside: dict[str, set[int]] = defaultdict(set)
     after: dict[str, set[str]] = defaultdict(set)
-    outside: Counter[str] = Counter()
-    for i, words in enumerate(texts):
-        if toxic[i]:
-            for last, word in zip(["", *words], words, strict=False):
-                for f in word_features(word):
-                    inside[f].add(i)
-                    after[f].add(last)
-        else:
-            outside.update({f for word in set(words) for f in word_features(word)})
-    ratio = toxic.sum() / max(1, (~toxic).sum())
-    telling = {f for f, at in inside.items() if len(at) > 2 and outside[f] * ratio <= 0.02 * len(at)}
+    for i in np.flatnonzero(toxic).tolist():
+        found = {word: [f for f in word_features(word) if f in telling] for word in set(texts[i])}
+        for last, word in zip(["", *texts[i]], texts[i], strict=False):
+            for f in found[word]:
+                inside[f].add(i)
+                after[f].add(last)
     often = math.log(1e-6) / math.log(toxic.mean())
     chosen = {f for f in telling if min(len(inside[f]), len(after[f])) >= often}
     explained = set().union(*(inside[f] for f in chosen))
@@ -146,7 +156,7 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
     """
     telling = telling_features(texts, toxic)
     is_telling: dict[str, bool] = {}
-    places: dict[str, np.ndarray] = {}
+    index: dict[str, int] = {}
     marked, plain = [], []
     for i, words in enumerate(texts):
         for word in set(words) - is_telling.keys():
@@ -162,15 +172,16 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
         weights[0] = -10
         return weights, moves
     lengths = np.array([len(p[0]) for p in pieces])
-    at, cells, labels = [], [], np.zeros((lengths[0], len(pieces)))
+    # Tokens refer to distinct words, and words to their features.
+    used, cells, labels = array("i"), array("i"), np.zeros((lengths[0], len(pieces)))
     for k, (part, marks) in enumerate(pieces):
         labels[: len(part), k] = marks
         for t, word in enumerate(part):
-            if word not in places:
-                places[word] = np.array(_places(word), np.int32)
-            at.append(places[word])
+            used.append(index.setdefault(word, len(index)))
             cells.append(t * len(pieces) + k)
-    rows, at = np.repeat(np.array(cells, np.int32), list(map(len, at))), np.concatenate(at)
+    used, cells = np.frombuffer(used, np.int32), np.frombuffer(cells, np.int32)
+    places = [np.array(_places(word), np.int32) for word in index]
+    owner, at = np.repeat(np.arange(len(places), dtype=np.int32), list(map(len, places))), np.concatenate(places)
     inside = np.arange(lengths[0])[:, None] < lengths
     pairs = inside[1:]
     before, here = labels[:-1][pairs].astype(int), labels[1:][pairs].astype(int)
@@ -180,14 +191,16 @@ def _fit(texts: list[list[str]], toxic: np.ndarray, steps: int = 80, piece: int
     momentum, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):  # Adam on the whole sample
         weights, moves = theta[:DIMS], theta[DIMS:].reshape(2, 2)
-        x = np.exp(np.clip(np.bincount(rows, weights[at], labels.size), -30, 30)).reshape(labels.shape)
+        x = np.ones(labels.size)
+        x[cells] = np.exp(np.clip(np.bincount(owner, weights[at], len(places)), -30, 30))[used]
+        x = x.reshape(labels.shape)
         forward, backward = _forward_backward(x, lengths, moves)
         odds = forward * backward
         error = np.where(inside, labels - odds / (1 + odds), 0).ravel()
-        grown = np.bincount(at, error[rows], DIMS)
-        after = x[1:] * backward[1:]
-        edges = np.exp(moves)[:, :, None] * np.stack([np.ones(pairs.sum()), forward[:-1][pairs]])[:, None] * np.stack([np.ones(pairs.sum()), after[pairs]])[None]
-        expected = (edges / edges.sum(axis=(0, 1))).sum(axis=2)
+        grown = np.bincount(at, np.bincount(used, error[cells], len(places))[owner], DIMS)
+        left, right, m = forward[:-1][pairs], (x[1:] * backward[1:])[pairs], np.exp(moves)
+        every = m[0, 0] + m[0, 1] * right + left * (m[1, 0] + m[1, 1] * right)
+        expected = m * [[(1 / every).sum(), (right / every).sum()], [(left / every).sum(), (left * right / every).sum()]]
         slope = np.concatenate([grown, (seen - expected).ravel()]) / len(pieces) - penalty * theta
         momentum = 0.9 * momentum + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -229,7 +242,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_l
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     rows = sorted((zlib.crc32(str(r.doc_id).encode()), r.text, r.toxic) for r in sample.collect())
     share = usable.agg(F.avg("toxic")).first()[0] or 0.0
-    texts, toxic = [WORD.findall(text) for _, text, _ in rows], np.array([y == 1 for _, _, y in rows], bool)
+    texts, toxic = [list(map(sys.intern, WORD.findall(text))) for _, text, _ in rows], np.array([y == 1 for _, _, y in rows], bool)
     if toxic.all() or not toxic.any():
         return Field(np.zeros(DIMS), np.zeros((2, 2)), np.array([-5.0, 0.0, 0.0]))
     aside = np.arange(len(texts)) % 4 == 3
