@@ -25,7 +25,7 @@ from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabu
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
 from riskmart.plans import bronze, gold, monitoring, scoring, silver, training
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
-from riskmart.sources.tables import in_months, local_frame, month_spine, read_marker, write_marker
+from riskmart.sources.tables import in_months, local_frame, month_spine, read_marker, write_marker, write_table
 
 # -- shared plan fragments ----------------------------------------------------------------------
 
@@ -43,7 +43,9 @@ def ledger_frame(mart: Datamart) -> DataFrame:
 
 
 def label_frame(mart: Datamart) -> DataFrame:
-    return gold.label_store(silver.silver_ledger(landed_ledger(mart)))
+    # on the raw column, so the scan skips the other instalments
+    due = landed_ledger(mart).where(F.col("installment_num") == credit.LABEL_MOB)
+    return gold.label_store(silver.silver_ledger(due))
 
 
 def clicks_frame(mart: Datamart) -> DataFrame:
@@ -75,34 +77,22 @@ def feature_store_table(mart: Datamart) -> DataFrame:
 
 def bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the ledger's first-of-month snapshots unchanged, partitioned by month."""
-    mart = Datamart(spark, source_dir)
-    out = mart.bronze_ledger()
-    profiling.record_audit(mart, "loan_ledger", out)
-    return out
+    return Datamart(spark, source_dir).bronze_ledger()
 
 
 def bronze_clickstream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the clickstream's monthly snapshots unchanged, partitioned by month."""
-    mart = Datamart(spark, source_dir)
-    out = mart.bronze_clickstream()
-    profiling.record_audit(mart, "clickstream", out)
-    return out
+    return Datamart(spark, source_dir).bronze_clickstream()
 
 
 def bronze_attributes_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the whole attributes feed, text kept as text."""
-    mart = Datamart(spark, source_dir)
-    out = mart.bronze_attributes()
-    profiling.record_audit(mart, "customer_attributes", out)
-    return out
+    return Datamart(spark, source_dir).bronze_attributes()
 
 
 def bronze_financials_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the whole financials feed, numbers kept as their text."""
-    mart = Datamart(spark, source_dir)
-    out = mart.bronze_financials()
-    profiling.record_audit(mart, "customer_financials", out)
-    return out
+    return Datamart(spark, source_dir).bronze_financials()
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,7 +328,7 @@ def arrears_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature-store rows and customers per application month, in date order."""
     mart = Datamart(spark, source_dir)
-    return profiling.rows_by(feature_store_frame(mart), "snapshot_date", "Customer_ID")
+    return profiling.rows_by(feature_store_table(mart), "snapshot_date", "Customer_ID")
 
 
 def pre_application_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,14 +340,14 @@ def pre_application_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 def clickstream_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count of each behaviour mean per application month."""
     mart = Datamart(spark, source_dir)
-    return profiling.null_counts(feature_store_frame(mart), "snapshot_date", credit.FE_MEAN_COLUMNS, share=True)
+    return profiling.null_counts(feature_store_table(mart), "snapshot_date", credit.FE_MEAN_COLUMNS, share=True)
 
 
 def clickstream_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Application month against whether the customer had pre-application activity."""
     mart = Datamart(spark, source_dir)
     return profiling.crosstab(
-        feature_store_frame(mart), "snapshot_date", "has_clickstream", [0, 1], ["without_clickstream", "with_clickstream"]
+        feature_store_table(mart), "snapshot_date", "has_clickstream", [0, 1], ["without_clickstream", "with_clickstream"]
     )
 
 
@@ -365,13 +355,13 @@ def feature_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completeness of every feature-store column per application month."""
     mart = Datamart(spark, source_dir)
     cols = [c for c in gold.FEATURE_STORE_COLUMNS if c not in ("Customer_ID", "snapshot_date")]
-    return profiling.null_counts(feature_store_frame(mart), "snapshot_date", cols, share=False)
+    return profiling.null_counts(feature_store_table(mart), "snapshot_date", cols, share=False)
 
 
 def training_label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature rows per month that find a label when joined on customer."""
     mart = Datamart(spark, source_dir)
-    return profiling.label_coverage(feature_store_frame(mart), label_frame(mart), "Customer_ID")
+    return profiling.label_coverage(feature_store_table(mart), label_frame(mart), "Customer_ID")
 
 
 
@@ -384,23 +374,23 @@ COHORTS = month_spine(*credit.SCORED_COHORTS)
 def baseline_edges(mart: Datamart, scores: DataFrame) -> DataFrame:
     """Each model's PSI edges over its fit-window baseline, stored once and reused.
 
-    Stored edges are reused while the baseline still holds the same number of scores per model;
-    otherwise they are recomputed and replaced.
+    Stored edges are reused while the baseline still holds the same scores per model, by their
+    number and the sum of their hashes; otherwise they are recomputed and replaced.
     """
     spark = mart.spark
     base = monitoring.baseline_scores(scores, *monitoring.FIT_WINDOW)
-    counts = {r["model_name"]: r["n"] for r in base.groupBy("model_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    content = F.sum(F.xxhash64("model_predictions").cast("decimal(38,0)")).cast("string")
+    now = [tuple(r) for r in base.groupBy("model_name").agg(F.count(F.lit(1)), content).collect()]
     if mart.exists("gold", "score_baseline_edges"):
         stored = mart.read("gold", "score_baseline_edges")
-        sizes = {r["model_name"]: r["n"] for r in stored.groupBy("model_name").agg(F.max("baseline_n").alias("n")).collect()}
-        if sizes == counts:
+        state = ["model_name", "baseline_n", "baseline_content"]
+        if set(state) <= set(stored.columns) and {tuple(r) for r in stored.select(*state).distinct().collect()} == set(now):
             return stored.groupBy("model_name").agg(
                 F.array_sort(F.collect_list("edge")).alias("edges"), F.max("baseline_n").alias("baseline_n")
             )
     edges = monitoring.score_edges(scores)
-    table = metrics.edge_table(base, "model_predictions", edges, ["model_name"]).join(
-        edges.select("model_name", "baseline_n"), "model_name"
-    )
+    state = local_frame(spark, now, "model_name string, baseline_n bigint, baseline_content string")
+    table = metrics.edge_table(base, "model_predictions", edges, ["model_name"]).join(state, "model_name")
     mart.write(table, "gold", "score_baseline_edges")
     return edges
 
@@ -438,9 +428,11 @@ def approx_roc_auc_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("model_name", "snapshot_date", "pairs", "positives", "roc_auc")
 
 
-def _write_metrics(mart: Datamart, rows: DataFrame) -> DataFrame:
-    mart.write(rows, "gold", "model_monitoring", ["model_name", "snapshot_date"])
-    return rows
+def _write_metrics(mart: Datamart, rows: DataFrame, name: str, cohorts, table: str = "model_monitoring") -> DataFrame:
+    """Replace a model's metrics of ``cohorts``, also of those that have none now; returns the whole table."""
+    path = os.path.join(mart.path("gold", table), f"model_name={name}")
+    write_table(rows.drop("model_name"), path, "snapshot_date", cohorts)
+    return mart.read("gold", table)
 
 
 def monitor_month(
@@ -453,8 +445,7 @@ def monitor_month(
     mart = Datamart(spark, source_dir)
     scores = mart.feed("score_log")
     rows = monitoring.monitor(scores, label_frame(mart), model_name, [cohort], edges=baseline_edges(mart, scores))
-    _write_metrics(mart, rows)
-    return mart.read("gold", "model_monitoring").where(
+    return _write_metrics(mart, rows, model_name, [cohort]).where(
         (F.col("model_name") == model_name) & (F.col("snapshot_date") == F.lit(cohort))
     ).select(*monitoring.METRIC_COLUMNS)
 
@@ -464,8 +455,7 @@ def monitoring_backfill(spark: SparkSession, source_dir: str, model_name: str =
     mart = Datamart(spark, source_dir)
     scores = mart.feed("score_log")
     rows = monitoring.monitor(scores, label_frame(mart), model_name, COHORTS, edges=baseline_edges(mart, scores))
-    _write_metrics(mart, rows)
-    return mart.read("gold", "model_monitoring").where(
+    return _write_metrics(mart, rows, model_name, COHORTS).where(
         (F.col("model_name") == model_name) & in_months("snapshot_date", COHORTS)
     ).select(*monitoring.METRIC_COLUMNS)
 
@@ -500,7 +490,7 @@ def unscored_applications(
 ) -> DataFrame:
     """Feature-store applications still waiting for a committed score from each model."""
     mart = Datamart(spark, source_dir)
-    return monitoring.unscored(feature_store_frame(mart), mart.feed("score_log"), list(models), COHORTS)
+    return monitoring.unscored(feature_store_table(mart), mart.feed("score_log"), list(models), COHORTS)
 
 
 # -- training set and fitted statistics ---------------------------------------------------------
@@ -776,8 +766,8 @@ def dag_catchup_run(spark: SparkSession, source_dir: str) -> DataFrame:
     scoring.score_months(spark, model, name, feature_store_table(mart), COHORTS, path)
     scores = scoring.predictions(spark, path)
     rows = monitoring.monitor(scores, label_frame(mart), name, COHORTS)
-    mart.write(rows, "gold", "scheduled_monitoring", ["model_name", "snapshot_date"])
-    return mart.read("gold", "scheduled_monitoring").select(*monitoring.METRIC_COLUMNS)
+    written = _write_metrics(mart, rows, name, COHORTS, "scheduled_monitoring")
+    return written.where(F.col("model_name") == name).select(*monitoring.METRIC_COLUMNS)
 
 
 FEATURE_PSI_COLUMNS = [

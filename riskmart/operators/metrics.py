@@ -24,17 +24,29 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
+def _flagged(label: str, score: str, threshold: float | None) -> list[Column]:
+    """Counts of true and false positives of ``score >= threshold``; none without a threshold."""
+    if threshold is None:
+        return []
+    high = F.col(score) >= F.lit(threshold)
+    return [F.count_if(high & (F.col(label) == y)).alias(name) for y, name in ((1, "tp"), (0, "fp"))]
+
+
+def roc_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 1024, threshold: float | None = None
+) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting half.
 
     Returns ``by``, ``n`` (labelled rows), ``positives``, ``negatives`` and ``roc_auc`` (NULL when
     either class is absent).  Rows whose label is neither 0 nor 1 or whose score is NULL are ignored.
+    With a ``threshold``, also ``tp`` and ``fp``: positives and negatives that score at least that.
     """
     by = list(by)
     rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    flagged = _flagged(label, score, threshold)
     s = F.col(score).cast("double")
     per_score = rows.groupBy(*by, _bucket(s, buckets).alias("_b"), s.alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"), *flagged
     )
     per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,7 +58,8 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bucke
         F.col("_neg_before_b") + F.col("_neg_before_s") + F.col("_neg").cast("double") * 0.5
     )
     out = joined.groupBy(*by).agg(
-        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives")
+        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+        *[F.sum(c).alias(c) for c in ("tp", "fp") if flagged],
     )
     return out.select(
         *by,
@@ -57,10 +70,13 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bucke
             (F.col("positives") > 0) & (F.col("negatives") > 0),
             F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("roc_auc"),
+        *[c for c in ("tp", "fp") if flagged],
     )
 
 
-def binned_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 65536) -> DataFrame:
+def binned_roc_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 65536, threshold: float | None = None
+) -> DataFrame:
     """ROC AUC from per-bucket counts only (scores sharing a bucket count as ties).
 
     The error is at most half the share of (positive, negative) pairs that share a bucket; with
@@ -69,14 +85,16 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     """
     by = list(by)
     rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    flagged = _flagged(label, score, threshold)
     per_bucket = rows.groupBy(*by, _bucket(F.col(score).cast("double"), buckets).alias("_b")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"), *flagged
     )
     wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_neg").over(wb), F.lit(0)))
     contrib = F.col("_pos").cast("double") * (F.col("_before") + F.col("_neg").cast("double") * 0.5)
     out = per_bucket.groupBy(*by).agg(
-        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives")
+        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+        *[F.sum(c).alias(c) for c in ("tp", "fp") if flagged],
     )
     return out.select(
         *by,
@@ -87,6 +105,7 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
             (F.col("positives") > 0) & (F.col("negatives") > 0),
             F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("roc_auc"),
+        *[c for c in ("tp", "fp") if flagged],
     )
 
 
@@ -96,6 +115,13 @@ def gini(auc: str | Column, digits: int = 3) -> Column:
     return F.bround(F.lit(2.0) * a - F.lit(1.0), digits)
 
 
+def f_score(tp: Column, fn: Column, fp: Column, beta: float) -> Column:
+    """F-beta from its counts; 0 when its denominator is 0."""
+    num = F.lit(1.0 + beta * beta) * tp
+    den = num + F.lit(beta * beta) * fn + fp
+    return F.when(den > 0, num / den).otherwise(F.lit(0.0))
+
+
 def f_beta(
     df: DataFrame, label: str, score: str, beta: float = 2.0, threshold: float = 0.5, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -108,10 +134,7 @@ def f_beta(
         F.count_if((F.col(label) == 1) & ~pred).alias("fn"),
         F.count_if((F.col(label) == 0) & pred).alias("fp"),
     )
-    b2 = beta * beta
-    num = F.lit(1.0 + b2) * F.col("tp")
-    den = num + F.lit(b2) * F.col("fn") + F.col("fp")
-    return out.select(*by, "tp", "fn", "fp", F.when(den > 0, num / den).otherwise(F.lit(0.0)).alias("f_beta"))
+    return out.select(*by, "tp", "fn", "fp", f_score(F.col("tp"), F.col("fn"), F.col("fp"), beta).alias("f_beta"))
 
 
 def hard_label_auc(df: DataFrame, label: str, score: str, threshold: float = 0.5, by: Sequence[str] = ()) -> DataFrame:

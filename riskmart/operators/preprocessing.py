@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.quantiles import LINEAR, approx_quantiles, exact_quantiles
 
+#: Categories that one-hot encoding takes, over all of its columns; each becomes a column of the feature vector.
+MAX_CATEGORIES = 10_000
+
 
 def _num(c: str):
     x = F.col(f"`{c}`").cast("double")
@@ -116,7 +119,10 @@ class OneHot(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
         per = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         found: dict[str, list] = {c: [] for c in cols}
         has_null = {c: False for c in cols}
-        for r in per.collect():
+        rows = per.limit(MAX_CATEGORIES + 1).collect()
+        if len(rows) > MAX_CATEGORIES:
+            raise ValueError(f"more than {MAX_CATEGORIES} categories in {', '.join(cols)}")
+        for r in rows:
             if r["value"] is None:
                 has_null[r["column_name"]] = True
             else:

@@ -7,7 +7,6 @@ partial aggregate, so a hot key is collapsed before it is shuffled.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart.functions.text import entity_from_id
-from riskmart.sources.tables import write_table
 
 
 def audit(df: DataFrame, feed_name: str, by: str = "snapshot_date") -> DataFrame:
@@ -31,8 +29,7 @@ def audit(df: DataFrame, feed_name: str, by: str = "snapshot_date") -> DataFrame
 def record_audit(mart, feed_name: str, written: DataFrame) -> DataFrame:
     """Store the load audit of a table just written (one row per month) beside the datamart."""
     rows = audit(written, feed_name)
-    write_table(rows, os.path.join(mart.root, "audit", feed_name))
-    return rows
+    return mart.write(rows, "audit", feed_name)
 
 
 def nulled_by_cleaning(

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import credit
+from riskmart.operators import profiling
 from riskmart.plans import bronze, gold, silver
 from riskmart.sources.feeds import read_feed
 from riskmart.sources.tables import (
@@ -90,19 +91,23 @@ class Datamart:
         return self.spark.read.parquet(path) if path else self.write(build(), layer, name, tag=tag)
 
     # -- bronze -----------------------------------------------------------------------------
+    def land(self, name: str, rows: DataFrame, partition_by: str | None = None, months=None) -> DataFrame:
+        """Write a feed's rows to its bronze table and record how many each month has."""
+        out = self.write(rows, "bronze", name, partition_by, months)
+        profiling.record_audit(self, name, out)
+        return out
+
     def bronze_ledger(self, months=LEDGER_MONTH_LIST) -> DataFrame:
-        return self.write(bronze.land_months(self.feed("loan_ledger"), months), "bronze", "loan_ledger", "snapshot_date", months)
+        return self.land("loan_ledger", bronze.land_months(self.feed("loan_ledger"), months), "snapshot_date", months)
 
     def bronze_clickstream(self, months=CLICKSTREAM_MONTH_LIST) -> DataFrame:
-        return self.write(
-            bronze.land_months(self.feed("clickstream"), months), "bronze", "clickstream", "snapshot_date", months
-        )
+        return self.land("clickstream", bronze.land_months(self.feed("clickstream"), months), "snapshot_date", months)
 
     def bronze_attributes(self) -> DataFrame:
-        return self.write(bronze.land_whole(self.feed("customer_attributes")), "bronze", "customer_attributes")
+        return self.land("customer_attributes", bronze.land_whole(self.feed("customer_attributes")))
 
     def bronze_financials(self) -> DataFrame:
-        return self.write(bronze.land_whole(self.feed("customer_financials")), "bronze", "customer_financials")
+        return self.land("customer_financials", bronze.land_whole(self.feed("customer_financials")))
 
     # -- silver -----------------------------------------------------------------------------
     def silver_ledger(self, months=LEDGER_MONTH_LIST) -> DataFrame:

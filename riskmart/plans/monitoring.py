@@ -45,11 +45,9 @@ def discrimination(
 ) -> DataFrame:
     """Pairs, positives, ROC AUC and F-beta per group of score/label pairs."""
     auc_fn = metrics.binned_roc_auc if approx else metrics.roc_auc
-    auc = auc_fn(pairs, "label", "model_predictions", by)
-    f = metrics.f_beta(pairs, "label", "model_predictions", beta, threshold, by)
-    return auc.join(f, list(by)).select(
-        *by, F.col("n").alias("pairs"), "positives", "roc_auc", F.col("f_beta").alias("f2_score")
-    )
+    found = auc_fn(pairs, "label", "model_predictions", by, threshold=threshold)
+    f = metrics.f_score(F.col("tp"), F.col("positives") - F.col("tp"), F.col("fp"), beta)
+    return found.select(*by, F.col("n").alias("pairs"), "positives", "roc_auc", f.alias("f2_score"))
 
 
 def roc_auc_by_month(scores: DataFrame, labels: DataFrame, lag_months: int = credit.LABEL_LAG_MONTHS, approx=False) -> DataFrame:

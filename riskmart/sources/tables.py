@@ -72,16 +72,14 @@ def warehouse_root(spark: SparkSession) -> str:
     root = _conf(spark, "spark.riskmart.warehouse.dir")
     if root:
         return root
-    base = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    if base.startswith("file:"):
-        base = base[len("file:") :]
-    return os.path.join(base, "riskmart")
+    return os.path.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "riskmart")
 
 
 def datamart_root(spark: SparkSession, source_dir: str) -> str:
     """One datamart folder per source folder, so marts of different feeds never mix."""
     tag = os.path.basename(os.path.normpath(source_dir)) or "feeds"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    place = source_dir.rstrip("/") if ":" in source_dir else os.path.abspath(source_dir)  # a URI names one place everywhere
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return os.path.join(warehouse_root(spark), f"{tag}-{digest}")
 
 
@@ -95,7 +93,8 @@ def write_table(
 
     Without ``partition_by`` the table is replaced.  With it, the partitions that receive rows are
     replaced (dynamic overwrite) and every requested month in ``months`` that receives no rows is
-    written empty, so the result never keeps stale rows of a requested month.
+    written empty, so the result never keeps stale rows of a requested month.  Rows are brought
+    together by partition first, so the number of files follows the data and not the number of tasks.
     """
     spark = df.sparkSession
     if partition_by is None:
@@ -103,6 +102,7 @@ def write_table(
         return
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     requested = list(months) if months is not None and isinstance(partition_by, str) else []
+    df = df.hint("rebalance", *parts)
     observation = None
     if requested:
         # Rows per requested month, counted while writing (no second pass over the data).

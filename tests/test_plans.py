@@ -39,3 +39,10 @@ def test_month_filter_and_pruning_reach_the_ledger_scan(spark):
     assert "PushedFilters: [In(snapshot_date" in text
     scan = text[text.index("ReadSchema"):].splitlines()[0]
     assert "loaded_at" not in scan and "loan_start_date" not in scan
+
+
+def test_labels_read_only_their_instalment_and_join_scores_once(spark):
+    mart = Datamart(spark, data_dir("sf0.001"))
+    assert "EqualTo(installment_num,6)" in plan_text(catalog.label_frame(mart))
+    card = catalog.model_scorecard(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert card.count("Relation [") == 4  # scores and labels, for the counts per score and their running totals

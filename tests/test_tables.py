@@ -4,6 +4,9 @@ resumed builds give the same tables."""
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from riskmart import catalog
 from riskmart.plans.datamart import Datamart
 from riskmart.sources.tables import month_spine, month_spine_df, write_table
 
@@ -43,6 +46,8 @@ def test_build_is_idempotent_and_resumable(spark, scratch_dir):
     # Reruns replace tables: no stage has appended its rows twice.
     assert mart.read("gold", "label_store").count() == mart.read("silver", "loan_daily").where("mob = 6").count()
     assert mart.read("silver", "loan_daily").count() == mart.read("bronze", "loan_ledger").count()
+    for feed in ("loan_ledger", "clickstream", "customer_attributes", "customer_financials"):
+        assert mart.read("audit", feed).agg(F.sum("row_count")).first()[0] == mart.read("bronze", feed).count()
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, scratch_dir):
@@ -53,3 +58,32 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch_dir):
     write_csv(src, path)
     back = read_csv_feed(spark, path, "customer_attributes")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
+
+
+def test_monthly_writes_bring_a_month_together(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = spark.range(4000).repartition(16).select("id", F.expr("date_add(date'2023-01-01', int(id % 3))").alias("day"))
+    write_table(rows, path, "day")
+    assert spark.read.parquet(path).count() == 4000
+    assert len(spark.read.parquet(path).inputFiles()) <= 6
+
+
+def test_a_cohort_without_scores_loses_its_metrics(spark, scratch_dir):
+    mart = Datamart(spark, data_dir("sf0.001"), root=scratch_dir)
+    rows = [(D(2023, 1, 1), "m", 0.7, 0.4, 0.1), (D(2023, 2, 1), "m", 0.6, 0.3, 0.2)]
+    metrics = spark.createDataFrame(rows, "snapshot_date date, model_name string, roc_auc double, f2_score double, psi double")
+    both = [D(2023, 1, 1), D(2023, 2, 1)]
+    assert catalog._write_metrics(mart, metrics, "m", both).count() == 2
+    catalog._write_metrics(mart, metrics.withColumn("model_name", F.lit("n")), "n", both)
+    left = catalog._write_metrics(mart, metrics.where("psi < 0.15"), "m", both)
+    assert sorted((r.model_name, r.snapshot_date) for r in left.collect()) == [("m", both[0]), ("n", both[0]), ("n", both[1])]
+
+
+def test_edges_follow_changed_scores_of_the_same_number(spark, scratch_dir):
+    mart = Datamart(spark, data_dir("sf0.001"), root=scratch_dir)
+    scores = spark.range(100).select(
+        F.lit("m").alias("model_name"), F.lit(D(2023, 1, 1)).alias("snapshot_date"), (F.col("id") / 200).alias("model_predictions")
+    )
+    highest = lambda df: catalog.baseline_edges(mart, df).first().edges[-1]
+    assert highest(scores) == highest(scores) == 99 / 200
+    assert highest(scores.withColumn("model_predictions", F.col("model_predictions") * 2)) == 99 / 100
