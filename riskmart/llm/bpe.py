@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import slices
+from riskmart.llm.common import REMEMBERED, slices
 
 
 class Automaton:
@@ -115,7 +115,7 @@ class _Words(dict):
         self.machine = machine
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= vocabulary.REMEMBERED:
+        if len(self) >= REMEMBERED:
             self.clear()
             self.machine.arcs.clear()
         self[word] = ids = _packed(self.machine.encode_word(word))

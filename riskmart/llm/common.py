@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 #: ASCII white space, which separates words, as the inside of a regular expression's character class.
 SPACE = "\\x20\\x09-\\x0D"
 
+#: Words after which a task's memory of what it found for each word starts afresh. It only saves work.
+REMEMBERED = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which the driver and all executors can read and write.
@@ -34,11 +37,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def lean_reads(spark: SparkSession) -> None:
+    """Turn Parquet's vectored reads off for this session, unless its settings name them.
+
+    They keep a buffer of a whole column chunk outside the heap for each thread, which comes to hundreds of MB
+    an executor where a column holds texts.
+    """
+    key = "parquet.hadoop.vectored.io.enabled"
+    if spark.conf.get(key, None) is None and spark.conf.get(f"spark.hadoop.{key}", None) is None:
+        spark.conf.set(key, "false")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder as Parquet and read back.
 
     Later steps start from the files, so a lost executor never causes the work before them again.
     """
+    lean_reads(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -54,8 +69,17 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+"), lambda word: word != "")
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, so that what a task makes of one stays small."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task makes of one stays small.
+
+    A batch beyond ``size`` bytes is halved until it is smaller or a single row.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
+        while parts:
+            part = parts.pop()
+            if part.num_rows > 1 and part.nbytes > size:
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part

@@ -109,6 +109,8 @@ def quality_verdicts(
             for name, (_, width) in ADAPTIVE.items()
         ],
     )
+    # As a table its size is known, so Spark sends it to the documents while it is small, and texts aren't shuffled.
+    limits = stored(limits, "limits")
     same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
     judged = measured.join(limits, same, "left")
     usual_enough = F.lit(True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.llm import bpe, chat, licences, mixing, near_duplicates, quality, token_counts, token_store, top_k, toxicity
-from riskmart.llm.common import new_folder
+from riskmart.llm.common import lean_reads, new_folder
 
 
 def tokenizer(name: str) -> str:
@@ -24,6 +24,7 @@ def tokenizer(name: str) -> str:
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    lean_reads(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

@@ -12,8 +12,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Words after which the memory of word hashes starts afresh. It only saves work.
-REMEMBERED = 1_000_000
+from riskmart.llm.common import REMEMBERED
 
 
 class _WordHashes(dict):

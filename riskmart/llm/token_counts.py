@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import slices
+from riskmart.llm.common import REMEMBERED, slices
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -51,7 +51,7 @@ class _Lengths(dict):
         self.vocab = vocab
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= vocabulary.REMEMBERED:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = n = merged_length(self.vocab.symbols(word), self.vocab.merges)
         return n

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import slices
+from riskmart.llm.common import REMEMBERED, slices
 
 #: How the files are laid out.
 ORC = {
@@ -47,7 +47,7 @@ class _Encoder:
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """Ids of each text as 32-bit integers, followed by ``end``."""
         split = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
-        if len(self.words) >= vocabulary.REMEMBERED:
+        if len(self.words) >= REMEMBERED:
             self.words.clear()
         new = [word for word in set().union(*split) if word not in self.words]
         for start in range(0, len(new), 10_000):

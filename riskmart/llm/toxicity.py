@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.common import slices
+from riskmart.llm.common import REMEMBERED, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -57,7 +57,7 @@ class Field:
     def emissions(self, words: list[str]) -> np.ndarray:
         """Log odds of each word alone."""
         known = self.known
-        if len(known) > 1_000_000:  # starting afresh only costs time
+        if len(known) > REMEMBERED:  # starting afresh only costs time
             known.clear()
         for word in {w for w in words if w not in known}:
             known[word] = float(self.weights[_places(word)].sum())

@@ -10,9 +10,6 @@ from pathlib import Path
 
 import regex
 
-#: Entries after which a task's memory of words already seen starts afresh. It only saves work.
-REMEMBERED = 1_000_000
-
 #: How byte-level BPE splits text when its tokenizer file names no pattern.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 

@@ -9,11 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskmart.llm import bpe, chat, licences, mixing, near_duplicates, quality, sketches, token_counts, token_store, top_k, toxicity
+from riskmart.llm.common import slices
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -36,6 +38,13 @@ def empty(spark):
     return documents(spark, ["x"]).limit(0)
 
 
+def test_slices_keep_all_rows_in_order_and_stay_small():
+    texts = ["x" * (i * 37 % 5000) for i in range(500)] + ["y" * 50_000, None, ""]
+    parts = list(slices([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})], rows=100, size=20_000))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert all(p.num_rows == 1 or p.num_rows <= 100 and p.nbytes <= 20_000 for p in parts)
+
+
 def test_token_store_keeps_ids_order_and_places(spark, scratch_dir):
     token_store.write(documents(spark, ODD), f"{scratch_dir}/ids", WORD_BPE)
     got = token_store.read(spark, f"{scratch_dir}/ids").orderBy("start").collect()
