@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import REMEMBERED, slices
+from riskmart.llm.common import REMEMBERED, held, slices
 
 
 class Automaton:
@@ -122,14 +122,9 @@ class _Words(dict):
         return ids
 
 
-_automata: dict[str, Automaton] = {}
-
-
 def automaton(spec: str) -> Automaton:
-    """The automaton of a tokenizer file's text, built once in each Python process."""
-    if spec not in _automata:
-        _automata[spec] = Automaton(vocabulary.load(spec))
-    return _automata[spec]
+    """The automaton of a tokenizer file's text, which a Python process keeps for its next tasks."""
+    return held(("automaton", spec), lambda: Automaton(vocabulary.load(spec)))
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:

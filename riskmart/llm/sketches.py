@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from riskmart.llm.common import REMEMBERED
+from riskmart.llm.common import REMEMBERED, held
 
 
 class _WordHashes(dict):
@@ -23,9 +23,6 @@ class _WordHashes(dict):
         return h
 
 
-_hashes = _WordHashes()
-
-
 def mixed(x: np.ndarray, salt: int) -> np.ndarray:
     """64-bit hashes of 64-bit numbers, another function for each ``salt``."""
     x = x ^ np.uint64((salt * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
@@ -43,7 +40,7 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     words = (text or b"").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(held("word hashes", _WordHashes).__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):

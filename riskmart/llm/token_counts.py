@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import REMEMBERED, slices
+from riskmart.llm.common import REMEMBERED, held, slices
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -57,9 +57,6 @@ class _Lengths(dict):
         return n
 
 
-_lengths: dict[str, _Lengths] = {}
-
-
 def count_text(text: str, lengths: _Lengths) -> int:
     """Tokens of one text; a special token inside it counts one."""
     pieces = lengths.vocab.pieces(text)
@@ -76,9 +73,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary.read(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if spec.value not in _lengths:
-            _lengths[spec.value] = _Lengths(vocabulary.load(spec.value))
-        lengths = _lengths[spec.value]
+        lengths = held(("lengths", spec.value), lambda: _Lengths(vocabulary.load(spec.value)))
         for batch in slices(batches):
             counts = [count_text(text, lengths) for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskmart.llm import vocabulary
-from riskmart.llm.common import REMEMBERED, slices
+from riskmart.llm.common import REMEMBERED, held, slices
 
 #: How the files are laid out.
 ORC = {
@@ -57,9 +57,6 @@ class _Encoder:
         return [b"".join(map(self.words.__getitem__, words)) + end for words in split]
 
 
-_encoders: dict[str, _Encoder] = {}
-
-
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode ``docs`` (doc_id, text) and write the ids to ORC files under ``path`` in doc_id order.
 
@@ -72,9 +69,8 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     end = np.array([end_id], np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if spec.value not in _encoders:
-            _encoders[spec.value] = _Encoder(spec.value)
-        encoder, part, before = _encoders[spec.value], TaskContext.get().partitionId(), 0
+        encoder = held(("encoder", spec.value), lambda: _Encoder(spec.value))
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             found = encoder.encode(batch.column("text").to_pylist(), end)
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int64)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.common import REMEMBERED, slices
+from riskmart.llm.common import REMEMBERED, held, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -288,7 +288,7 @@ def score(docs: DataFrame, model: Field, least: float = 0.5) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = sent.value
+        field = held(sent, lambda: sent.value)
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             scores, found = score_texts(texts, field)
@@ -304,8 +304,9 @@ def keep_clean(docs: DataFrame, model: Field, least: float = 0.5) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = held(sent, lambda: sent.value)
         for batch in slices(batches):
-            scores, _ = score_texts([text or "" for text in batch.column("text").to_pylist()], sent.value)
+            scores, _ = score_texts([text or "" for text in batch.column("text").to_pylist()], field)
             yield batch.filter(pa.array(scores < least))
 
     return docs.mapInArrow(run, docs.schema)
