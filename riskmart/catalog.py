@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskmart import credit
 from riskmart.functions import arrears
-from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix
+from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix, null_if_in
 from riskmart.operators import metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
@@ -471,6 +471,27 @@ def model_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.scorecard(mart.feed("score_log"), label_frame(mart))
 
 
+def score_band_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calibration and gains per score band: default rate beside mean score, and defaults caught from there up."""
+    mart = Datamart(spark, source_dir)
+    scores = mart.feed("score_log")
+    return monitoring.band_performance(scores, label_frame(mart), baseline_edges(mart, scores))
+
+
+def score_drift_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score PSI per cohort within each occupation and credit mix, to see which segment drives drift."""
+    mart = Datamart(spark, source_dir)
+    scores = mart.feed("score_log")
+    mix = mart.feed("customer_financials").withColumn("Credit_Mix", null_if_in("Credit_Mix", ["_"]))
+    tables = {
+        "Occupation": gold.gold_attributes(silver.silver_attributes(mart.feed("customer_attributes"))),
+        "Credit_Mix": mix,
+    }
+    # repeated applications are one
+    segments = {c: df.groupBy("Customer_ID", "snapshot_date").agg(F.min(c).alias(c)) for c, df in tables.items()}
+    return monitoring.drift_by_segment(scores, segments, baseline_edges(mart, scores))
+
+
 def hard_label_auc_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced accuracy of hard predictions per model and cohort on matured labels."""
     mart = Datamart(spark, source_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart import credit
@@ -147,6 +147,70 @@ def scorecard(scores: DataFrame, labels: DataFrame, lag_months: int = credit.LAB
     )
 
 
+def band_performance(
+    scores: DataFrame, labels: DataFrame, edges: DataFrame, lag_months: int = credit.LABEL_LAG_MONTHS
+) -> DataFrame:
+    """Per model, cohort window and score band: pairs, defaults, mean score, default rate, and the
+    share of all defaults that lie in this band or a higher one.
+
+    Bands are the bins between the model's ``edges`` (model_name, edges); a model without edges has none.
+    """
+    pairs = join_outcomes(scores, labels, lag_months).withColumn("window", window_of())
+    pairs = pairs.where(F.col("window").isNotNull() & F.col("label").isin(0, 1))
+    score = F.col("model_predictions").cast("double")
+    # one row per model, so small enough for every task
+    banded = pairs.join(F.broadcast(edges.select("model_name", "edges")), "model_name")
+    bands = banded.groupBy("model_name", "window", metrics.bin_index(score, F.col("edges")).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("label") == 1).alias("defaults"), F.avg(score).alias("mean_score")
+    )
+    group = Window.partitionBy("model_name", "window")
+    total = F.sum("defaults").over(group)
+    return bands.withColumns(
+        {
+            "default_rate": F.col("defaults") / F.col("pairs"),
+            "captured_share": F.when(total > 0, F.sum("defaults").over(group.orderBy(F.desc("band"))) / total),
+        }
+    )
+
+
+def drift_by_segment(
+    scores: DataFrame, segments: dict[str, DataFrame], edges: DataFrame, window=FIT_WINDOW, bins: int = credit.PSI_BINS, floor: float = 1e-4
+) -> DataFrame:
+    """PSI of each model's cohort scores within every segment, against the segment's own baseline window.
+
+    ``segments`` maps a column name to a table with Customer_ID, snapshot_date and that column, one row per
+    application. Scores of applications that it lacks belong to 'Unknown'. All segments share the model's
+    ``edges``. Scores are counted once per segment, cohort and bin; the rest works on those counts.
+    """
+    x = F.col("model_predictions").cast("double")
+    keys = ["Customer_ID", "snapshot_date"]
+    rows = scores.join(F.broadcast(edges.select("model_name", "edges")), "model_name", "left").select(
+        *keys, "model_name", F.when(x.isNotNull(), metrics.bin_index(x, F.col("edges"))).alias("bin"),
+        x.isNotNull().alias("scored"), F.size("edges").alias("n_edges"),
+    )
+    for name, table in segments.items():
+        rows = rows.join(table.select(*keys, name), keys, "left")
+    pairs = [F.struct(F.lit(c).alias("segment_column"), F.coalesce(c, F.lit("Unknown")).alias("segment")) for c in segments]
+    rows = rows.select("model_name", "snapshot_date", "bin", "scored", "n_edges", F.inline(F.array(*pairs)))
+
+    group = ["model_name", "segment_column", "segment"]
+    counts = rows.groupBy(*group, "snapshot_date").agg(
+        F.count_if("scored").alias("scores"), F.max("n_edges").alias("n_edges"),
+        *[F.count_if(F.col("bin") == i).alias(f"bin_{i}") for i in range(bins)],
+    )
+    in_baseline = in_months("snapshot_date", month_spine(*window))
+    baseline = lambda c: F.sum(F.when(in_baseline, F.col(c)).otherwise(0)).over(Window.partitionBy(*group))
+    counts = counts.withColumns({f"base_{c}": baseline(c) for c in ["scores", *[f"bin_{i}" for i in range(bins)]]})
+
+    def term(i: int) -> Column:
+        now, before = F.try_divide(f"bin_{i}", "scores"), F.try_divide(f"base_bin_{i}", "base_scores")
+        now, before = (F.when(share == 0, F.lit(floor)).otherwise(share) for share in (now, before))
+        return F.when(F.col("n_edges") - 1 > i, (now - before) * F.log(now / before)).otherwise(F.lit(0.0))
+
+    psi = F.when((F.col("scores") > 0) & (F.col("base_scores") > 0), sum((term(i) for i in range(bins)), F.lit(0.0)))
+    return counts.select(*group, "snapshot_date", "scores", psi.alias("psi"))
+
+
 def hard_label_auc_by_month(scores: DataFrame, labels: DataFrame, lag_months: int = credit.LABEL_LAG_MONTHS) -> DataFrame:
     """AUC of hard predictions (score > 0.5) per model and cohort with at least one pair."""
     pairs = join_outcomes(scores, labels, lag_months)
