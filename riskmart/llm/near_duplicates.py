@@ -170,6 +170,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with its columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, with its columns: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so a doc_id may be null or stand for several texts. Rows without
+    words are nobody's duplicate and all stay.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), row), "documents")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"]
+    kept = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id").agg(first.alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")

@@ -102,6 +102,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, width):
     assert near_duplicates.near_duplicates(empty(spark), width).count() == 0
 
 
+def test_distinct_documents_keep_rows_without_or_with_repeated_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, "another text under that id"), (3, c), (None, None), (9, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, key string").repartition(3)
+    got = sorted(((r.doc_id, r.text) for r in near_duplicates.distinct_documents(docs).collect()), key=str)
+    assert got == sorted([(None, a), (None, b), (3, c), (7, "another text under that id"), (None, None), (9, None)], key=str)
+
+
 def test_sketches_fill_and_estimate_similarity():
     a, b = (np.unique(sketches.mixed(np.arange(*r, dtype=np.uint64), 9)) for r in ((0, 900), (100, 1000)))
     found = sketches.sketches([a, b, a[:1]], 1000)
