@@ -173,12 +173,33 @@ def test_conversations_come_back_from_shared_trees(spark, scratch_dir):
     assert len(nodes) == 7  # "hi" and "hello" once
     at = 0
     for n in nodes:
-        assert n.start == at and n.position == sum(a.end - a.start for a in n.attends) and len(n.attends) == n.depth - 1
+        assert n.start == at and n.position == sum(a.end - a.start for a in n.attends)
+        assert sum(a.start <= m.start < a.end for a in n.attends for m in nodes) == n.depth - 1
+        assert all(a.end < b.start for a, b in itertools.pairwise(n.attends))
         at += n.length
     chat.write(table.limit(0), f"{scratch_dir}/none")
     assert chat.read(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_long_and_branching_conversations_stay_small(spark, scratch_dir):
+    pick = random.Random(5)
+    turns = {None: [("user", f"turn {i}") for i in range(3000)], 0: [("user", f"turn {i}") for i in range(2000)] + [("assistant", "end")]}
+    turns |= {c: [("user", pick.choice("ab")) for _ in range(pick.randint(1, 8))] for c in range(1, 120)}
+    rows = [(c, t, r, x) for c, v in turns.items() for t, (r, x) in enumerate(v)]
+    chat.write(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3), f"{scratch_dir}/chats")
+    got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat.read(spark, f"{scratch_dir}/chats").collect()}
+    assert got == turns
+    nodes = spark.read.parquet(f"{scratch_dir}/chats/nodes").orderBy("start").collect()
+    assert len(nodes) == len({tuple(v[: i + 1]) if len(v) < 9 else (v[i], i) for v in turns.values() for i in range(len(v))})
+    assert max(len(n.attends) for n in nodes) <= 8
+    path, at = [], 0
+    for n in nodes:  # depth-first: the ancestors are the last nodes seen at each smaller depth
+        path = path[: n.depth - 1]
+        covered = [m for m in path if any(a.start <= m.start and m.start + m.length <= a.end for a in n.attends)]
+        assert n.start == at and len(covered) == len(path) == n.depth - 1 and n.position == sum(a.end - a.start for a in n.attends)
+        path, at = [*path, n], at + n.length
+
+
 def test_licences_match_whatever_their_layout(spark):
     mit = licences.KNOWN["MIT"][0]
     texts = ["Copyright (c) 2020 A. Person\n\n" + mit.upper().replace(",", " ,\n"), mit + " And more.", "Some text.\n  released under the MIT licence\nEnd", None, "..."]
