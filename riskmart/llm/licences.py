@@ -7,13 +7,37 @@ and lines that are a licence notice.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from importlib import resources
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm.common import let
-
-#: Lines that only say who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b(?!\s+(notice|holder|owner))|©|\(c\)|all rights reserved).*$"
+from riskmart.llm.common import let, stored
+
+#: Words by which a licence goes on after a copyright statement on the same line.
+OPENING = (
+    r"permission\s+(?:is|to)\b|redistributions?\b|(?:licensed|released|distributed)\s+under\b|every(?:one|body)\s+is\b|"
+    r"this\s+(?:software|program|library|work|file|license|licence|font|document|code|project|package|is)\b|boost\s+software\b"
+)
+
+#: What differs between copies of a licence: the copyright statement, up to the end of its sentence or line or to the
+#: licence's opening; the address of the Free Software Foundation; and whose name may not be used to endorse.
+#: A word "copyright" or an item "(c)" within the terms is none.
+STATEMENT = (
+    r"(?im)(?:\bcopyright\s*(?::\s*)?(?:\(c\)|©|[\[<{]|(?:19|20)\d\d|by\b)|©|\(c\)\s*(?:19|20)\d\d|"
+    r"^\W*\(c\)(?=(?:[ \t]+(?-i:\p{Lu})[\p{L}.,'-]*){1,6}\W*$)|"
+    r"^\W*copyright\s+(?!(?:notices?|holders?|owners?|and|or|law|laws|licen[sc]e|interest|statement|rights?|act|treaty)\b)(?-i:\p{Lu}))"
+    rf"[^\n]*?(?=\b(?:{OPENING})|(?<!\b(?:\p{{L}}|inc|ltd|co|corp|st|dr|mr|ms|mrs|jr|sr|prof|univ|inst))\.\s+(?-i:\p{{Lu}})|$)"
+    r"|\ball\s+rights\s+reserved\b"
+    r"|\b(?:51\s+franklin|59\s+temple|675\s+mass)[^\n]*?(?:\busa\b|$)|<https?://fsf\.org/>"
+    r"|\bneither\s+the\s+names?\s+of\s[^;]{1,200}?\snor\s+the\s+names?\s+of\s+(?:its|his|her|their|any)\b"
+)
+
+#: Of these, in lower case, a text has at least one if it has anything that ``STATEMENT`` finds.
+SIGNS = ("copyright", "©", "(c)", "rights reserved", "neither", "franklin", "temple", "675 mass", "fsf.org")
 
 #: Spellings that count as the same word: the left one becomes the right one.
 SPELLINGS = {
@@ -28,46 +52,68 @@ SPELLINGS = {
     "signalling": "signaling", "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
-#: Short licences, whole, and the notices by which texts name a licence.
-KNOWN = {
-    "MIT": [
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
-        KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
-        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR
-        ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
-        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-    ],
-    "ISC": [
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
-        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
-        USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
-        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-        "Released under the ISC License.",
-    ],
-    "0BSD": [
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
-        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
-        BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING
-        FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
-        ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+#: Names of licences in notices, beside their identifiers.
+NAMES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    **{
+        f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {name} 4.0 International License", f"Creative Commons {name} 4.0 License"]
+        for code, name in {
+            "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
+
+def _notices(licence: str) -> list[str]:
+    """Lines that say that something is under ``licence``."""
+    things = ["", *[f"{this} is " for this in ("This work", "This software", "This project", "This program", "This file", "This code", "This library")]]
+    starts = [f"{thing}{verb} under {the}" for thing in things for verb in ("licensed", "released", "distributed") for the in ("", "the ")]
+    names = [licence, *NAMES.get(licence, [])]
+    return [f"SPDX-License-Identifier: {licence}{end}" for end in ("", "-only", "-or-later")] + [start + name for start in starts for name in names]
+
+
+def _whole(file: str) -> list[str]:
+    """The texts in which a licence occurs: with each heading or none, with and without its appendix and numbers.
+
+    ``file`` has the headings, one a line, the terms, and an appendix if there is one, parted by lines of ``%%``.
+    """
+    headings, terms, *appendix = file.split("\n%%\n")
+    bodies = [terms, *[f"{terms}\n{more}" for more in appendix]]
+    bodies += [re.sub(r"(?m)^\s*\d+\.\s", "", body) for body in bodies]
+    return bodies + [f"{heading}\n\n{body}" for heading in headings.splitlines() for body in bodies]
+
+
+def _known() -> dict[str, list[str]]:
+    found: dict[str, list[str]] = {}
+    for file in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            # a file name may tell wordings of one licence apart after a tilde
+            found.setdefault(file.name[:-4].split("~")[0], []).extend(_whole(file.read_text("utf-8")))
+    return {name: found.get(name, []) + _notices(name) for name in sorted(found.keys() | NAMES.keys())}
+
+
+#: Licences, whole, and the notices by which texts name them.
+KNOWN = _known()
+
 #: Rows above which a table of known licences isn't sent to every task.
 MOST_KNOWN = 100_000
 
@@ -75,10 +121,12 @@ MOST_KNOWN = 100_000
 def canonical(text: Column) -> Column:
     """``text`` without what copies of one licence differ in; empty for a null text.
 
-    Lines that only state a copyright go, letters become lower case, every run of characters other than
+    Copyright statements go, letters become lower case, every run of characters other than
     letters and digits becomes a blank, and equivalent spellings become one.
     """
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " ")
+    given = F.coalesce(text, F.lit(""))
+    signs = let(F.lower(given), lambda low: reduce(or_, [F.contains(low, F.lit(sign)) for sign in SIGNS]))
+    plain = F.when(signs, F.regexp_replace(given, STATEMENT, " ")).otherwise(given)
     # two blanks between words, so that each has its own on both sides
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
     padded = lambda words: F.lit(" " + words.replace(" ", "  ") + " ")
@@ -94,8 +142,11 @@ def digest(text: Column) -> Column:
 def known_licences(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """digest and licence of each of ``texts`` (licence: its texts), or of those in ``KNOWN``."""
     rows = [(name, text) for name, several in (KNOWN if texts is None else texts).items() for text in several]
-    known = spark.createDataFrame(rows, "licence string, text string").select(digest(F.col("text")).alias("digest"), "licence")
-    return known.where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
+    # Copies also come on a single line, where a statement ends at another place.
+    layouts = F.explode(F.array("text", F.regexp_replace("text", r"\s+", " "))).alias("text")
+    known = spark.createDataFrame(rows, "licence string, text string").select("licence", layouts).distinct().select(digest(F.col("text")).alias("digest"), "licence")
+    # written, so that the texts are digested once and not at each use
+    return stored(known.where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence")), "licences")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

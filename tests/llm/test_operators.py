@@ -209,6 +209,30 @@ def test_licences_match_whatever_their_layout(spark):
     assert licences.find_licences(empty(spark), licences.known_licences(spark)).count() == 0
 
 
+def test_licences_match_with_heading_and_copyright_on_any_line(spark):
+    isc, apache, bsd, gpl = (licences.KNOWN[name][0] for name in ("ISC", "Apache-2.0", "BSD-3-Clause", "GPL-2.0"))
+    mit, owner = licences.KNOWN["MIT"][0], "Copyright (c) 2020 John Q. Public, Some Inc."
+    gpl_head = "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.\n59 Temple Place, Suite 330, Boston, MA 02111-1307 USA\n"
+    texts = {
+        f"MIT License\n\n{owner}\n\n{mit}": "MIT", f"{owner} {mit}": "MIT", " ".join(f"The MIT License (MIT) {owner} {mit}".split()): "MIT",
+        f"ISC License\n\n{owner}\n{isc}": "ISC", f"Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n{apache}": "Apache-2.0",
+        " ".join(apache.split()): "Apache-2.0", f"{owner}\nAll rights reserved.\n\n" + bsd.replace("the copyright holder nor", "Some Inc. nor"): "BSD-3-Clause",
+        gpl_head + gpl: "GPL-2.0", " ".join((gpl_head + gpl).split()): "GPL-2.0", apache.replace("(c) You must retain", "(c) You may drop"): None,
+        f"{owner} It was a dark night.": None, f"{owner} All rights reserved. It was a bright day.": None,
+    }
+    got = {r.doc_id: r for r in licences.find_licences(documents(spark, list(texts)), licences.known_licences(spark)).collect()}
+    assert [got[i].licence for i in range(len(texts))] == list(texts.values())
+    assert got[len(texts) - 1].digest is not None
+
+
+def test_every_known_licence_is_found_whole_and_by_notice(spark):
+    whole = {name: texts[0] for name, texts in licences.KNOWN.items() if len(texts[0]) > 300}
+    lines = [f"# SPDX-License-Identifier: {name}" for name in whole]
+    got = {r.doc_id: r for r in licences.find_licences(documents(spark, [*whole.values(), *lines]), licences.known_licences(spark)).collect()}
+    assert len(whole) > 20 and [got[i].licence for i in range(len(whole))] == list(whole)
+    assert [got[len(whole) + i].notices for i in range(len(whole))] == [[name] for name in whole]
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(2)
     texts = [" ".join(["w"] * pick.randint(0, 40)) for _ in range(3000)] + [None, ""]
