@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.common import REMEMBERED, held, slices
+from riskmart.llm.common import REMEMBERED, held, slices, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -232,12 +232,14 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_label: int = 1500) -> Field:
     """A field learned from ``labels`` (doc_id, toxic 0 or 1) of documents (doc_id, text).
 
-    At most ``per_label`` documents of each label are used, chosen by a hash of doc_id; only rows of ``labels``
+    At most ``per_label`` of ``docs`` with each label are used, chosen by a hash of doc_id; only rows of ``labels``
     for which ``learn`` holds count. Null labels and texts are left out. Every fourth document is kept from
     the field to fit the score on. Without labels of both kinds, all documents get the same low score.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").where(F.lit(True) if learn is None else learn)
     usable = usable.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    at_hand = docs.where("text is not null").select("doc_id")
+    usable = stored(usable.join(at_hand, "doc_id", "left_semi"), "labels")
     picked = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for y in (0, 1)]
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     rows = sorted((zlib.crc32(str(r.doc_id).encode()), r.text, r.toxic) for r in sample.collect())
