@@ -125,7 +125,7 @@ def canonical(text: Column) -> Column:
     letters and digits becomes a blank, and equivalent spellings become one.
     """
     given = F.coalesce(text, F.lit(""))
-    signs = let(F.lower(given), lambda low: reduce(or_, [F.contains(low, F.lit(sign)) for sign in SIGNS]))
+    signs = reduce(or_, [F.contains(F.lower(given), F.lit(sign)) for sign in SIGNS])
     plain = F.when(signs, F.regexp_replace(given, STATEMENT, " ")).otherwise(given)
     # two blanks between words, so that each has its own on both sides
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
