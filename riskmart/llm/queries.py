@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import bpe, chat, licences, mixing, near_duplicates, quality, token_counts, token_store, top_k, toxicity
+from riskmart.llm import bpe, chat, licences, mixing, near_duplicates, personal_data, prefix_trie, quality, repair, token_counts, token_store, top_k, toxicity
 from riskmart.llm.common import lean_reads, new_folder
+from riskmart.llm.turns import joined_digests
 
 
 def tokenizer(name: str) -> str:
@@ -116,3 +117,31 @@ def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_lines", *[f"max_{name}" for name in quality.ADAPTIVE],
     )
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document: how many the strict patterns find, and where all are."""
+    found = personal_data.personal_data(table(spark, source_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    strict = F.filter("spans", lambda s: s["strict"])
+    number = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def count_shared_prefixes(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """How often each beginning of a conversation occurs, and the text that writing it once saves."""
+    return prefix_trie.prefix_trie(conversations, ids)
+
+
+def repair_conversations(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults of each conversation in ``ids``, the cheapest edits that repair it, and a digest of the result."""
+    found = repair.edits(conversations)
+    lines = repair.repaired(conversations, found).withColumn("line", F.concat_ws(":", "role", "text"))
+    digests = joined_digests(lines, ["conv_id"], ["place", "step"], "line", "\n").withColumnRenamed("sha256", "repaired_sha256")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = ids.join(repair.report(conversations, found), "conv_id", "left").join(digests, "conv_id", "left")
+    return every.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
