@@ -26,18 +26,24 @@ from riskmart.llm import vocabulary
 from riskmart.llm.common import REMEMBERED, held, slices
 
 
+def arc_labels(vocab: vocabulary.Vocabulary) -> dict[int, bytes]:
+    """The bytes that each token stands for."""
+    byte_of = {symbol: bytes([b]) for b, symbol in enumerate(vocabulary.byte_symbols())}
+    labels = {i: b"".join(byte_of[c] for c in token) for token, i in vocab.ids.items() if all(c in byte_of for c in token)}
+    return labels | {i: token.encode() for token, i in vocab.special.items()}
+
+
 class Automaton:
     """The token automaton of a vocabulary, and the words it has encoded."""
 
     def __init__(self, vocab: vocabulary.Vocabulary):
         self.vocab = vocab
-        byte_of = {symbol: bytes([b]) for b, symbol in enumerate(vocabulary.byte_symbols())}
-        self.labels = {i: b"".join(byte_of[c] for c in token) for token, i in vocab.ids.items() if all(c in byte_of for c in token)}
-        self.labels |= {i: token.encode() for token, i in vocab.special.items()}
+        self.labels = arc_labels(vocab)
         self.parts: dict[int, tuple[int, int]] = {}  # of each merged token
         self.born: dict[int, int] = {}  # the merge that made a token
         self.removed: dict[tuple[int, int], int] = {}  # the merge that took an arc away
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}  # by state and token
+        self.prefixes: dict[int, int | None] = {}
         for rank, (left, right) in enumerate(vocab.merges):
             self._add_gadget(rank, vocab.ids[left], vocab.ids[right], vocab.ids[left + right])
         tokens = {self.labels[i]: i for i in itertools.chain(map(vocab.ids.__getitem__, vocabulary.byte_symbols()), self.parts)}
@@ -69,29 +75,54 @@ class Automaton:
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one pre-split word.
 
-        For each position, exactly one token ends the accepted cut of the bytes before it. It is found from the
-        state at an earlier position, through the transition table.
+        From each state the longest token goes first, and a shorter one where the automaton has no such arc. Exactly
+        one cut is accepted up to each position, so a position from which no token leads on is never tried again.
         """
         data = word.encode("utf-8", "replace")
-        arcs, tokens, last = self.arcs, self.tokens, [None] * (len(data) + 1)
-        last[0] = -1
-        for start in range(len(data)):
-            state = last[start]  # the token that enters the state at this position
-            for end in range(start + 1, len(data) + 1):
-                token = tokens.get(data[start:end])
-                if token is None:
-                    break
-                if token < 0 or last[end] is not None:
+        whole = self.tokens.get(data, -1)
+        if whole >= 0:
+            return [whole]
+        arcs, labels, size = self.arcs, self.labels, len(data)
+        out, closed, start, token = [], set(), 0, self._longest(data, 0)
+        while start < size:
+            end = start + len(labels[token])
+            if end not in closed:
+                if not out:
+                    allowed = True
+                elif (allowed := arcs.get(arc := out[-1] << 32 | token)) is None:
+                    if len(arcs) >= REMEMBERED:
+                        arcs.clear()
+                    arcs[arc] = allowed = self._follows(out[-1], token, len(self.vocab.merges))
+                if allowed:
+                    out.append(token)
+                    start, token = end, self._longest(data, end)
                     continue
-                if state >= 0 and (allowed := arcs.get((state, token))) is None:
-                    arcs[state, token] = allowed = self._follows(state, token, len(self.vocab.merges))
-                if state < 0 or allowed:
-                    last[end] = token
-        out, end = [], len(data)
-        while end:
-            out.append(last[end])
-            end -= len(self.labels[last[end]])
-        return out[::-1]
+            if (shorter := self._shorter(token)) is not None:
+                token = shorter
+            else:
+                closed.add(start)
+                token = out.pop()
+                start -= len(labels[token])
+        return out
+
+    def _longest(self, data: bytes, start: int) -> int:
+        """The longest token that ``data`` has at ``start``; -1 at its end."""
+        tokens, best = self.tokens, -1
+        for end in range(start + 1, len(data) + 1):
+            token = tokens.get(data[start:end])
+            if token is None:
+                break
+            if token >= 0:
+                best = token
+        return best
+
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that another begins with."""
+        if token not in self.prefixes:
+            label = self.labels[token]
+            found = (self.tokens[label[:n]] for n in range(len(label) - 1, 0, -1))
+            self.prefixes[token] = next((t for t in found if t >= 0), None)
+        return self.prefixes[token]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers."""
@@ -109,16 +140,18 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Words(dict):
-    """Packed token ids of words, worked out when a word is first seen."""
+    """Packed token ids of words, worked out when a word is first seen. Words that occur again outlast the others."""
 
     def __init__(self, machine: Automaton):
         self.machine = machine
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-            self.machine.arcs.clear()
-        self[word] = ids = _packed(self.machine.encode_word(word))
+        ids = self.older.get(word) or _packed(self.machine.encode_word(word))
+        self[word] = ids
         return ids
 
 
@@ -158,7 +191,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     spec = encoded.sparkSession.sparkContext.broadcast(vocabulary.read(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = automaton(spec.value).labels
+        labels = held(("labels", spec.value), lambda: arc_labels(vocabulary.load(spec.value)))
         for batch in slices(batches):
             texts = [b"".join(map(labels.__getitem__, ids or ())).decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])

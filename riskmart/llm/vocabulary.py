@@ -56,7 +56,6 @@ class Vocabulary:
         return out
 
 
-@functools.lru_cache(maxsize=4)
 def load(text: str) -> Vocabulary:
     """The vocabulary in the text of a tokenizers JSON file of a byte-level BPE model."""
     spec = json.loads(text)
