@@ -9,8 +9,12 @@ plan.  Every job derives its inputs from the feeds itself, so each can run on it
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
 import json
+import operator
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -615,47 +619,50 @@ def _train_rows(ts: DataFrame) -> DataFrame:
     return ts.where(F.col("split") == "train")
 
 
-def search_result(
-    mart: Datamart, ts: DataFrame, family: str = "boosted", rerun: bool = False, points: list[dict] | None = None
-) -> dict:
-    """The stored search of a model family for this training set, run when missing or stale.
+def search_result(mart: Datamart, ts: DataFrame, family: str = "boosted", points: list[dict] | None = None) -> dict:
+    """The stored search of a model family for this training set, run when there is none.
 
-    ``points`` replaces the sampled boosting grid (the preset samples 50 of its 1,944 points)."""
+    ``points`` replaces the preset grid."""
     bank = model_bank(mart)
     train = _train_rows(ts)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
-    fingerprint = f"{stats['n']}:{stats['p']}:score_auc:{json.dumps(points, sort_keys=True, default=str)}"
-    path = os.path.join(bank.root, "_search", f"{model_name(family)}.json")
-    text = None if rerun else read_marker(mart.spark, path)
+    rows = F.sum(F.xxhash64(*ts.columns).cast("decimal(38,0)")).cast("string")
+    asked = f"{train.agg(rows).head()[0]}:{json.dumps(points, sort_keys=True)}"
+    path = os.path.join(bank.root, "_search", f"{model_name(family)}-{hashlib.sha1(asked.encode()).hexdigest()[:12]}.json")
+    text = read_marker(mart.spark, path)
     if text:
-        stored = json.loads(text)
-        if stored.get("fingerprint") == fingerprint:
-            return stored
-    result = training.search_boosted(train, points) if family == "boosted" else training.search_logistic(train)
-    result["fingerprint"] = fingerprint
-    write_marker(mart.spark, path, json.dumps(result, default=str))
+        return json.loads(text)
+    result = training.search(train, family, scratch(mart), points)
+    write_marker(mart.spark, path, json.dumps(result))
     return result
 
 
+def scratch(mart: Datamart) -> str:
+    """A folder for what one training run writes on the way."""
+    return os.path.join(model_bank(mart).root, "_training", uuid.uuid4().hex)
+
+
+def search_candidates(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
+    """The stored record of the boosting search: every sampled point with its score on each fold, their mean and rank."""
+    mart = Datamart(spark, source_dir)
+    found = search_result(mart, training_rows(mart), "boosted", points)["candidates"]
+    types = {name: "int" if isinstance(values[0], int) and name != "reg_lambda" else "double" for name, values in credit.BOOSTED_GRID.items()}
+    types |= {f"fold_{i}_score": "double" for i in range(credit.SEARCH_FOLDS)} | {"mean_score": "double", "rank": "int"}
+    rows = [(i, *[None if c[n] is None else float(c[n]) if t == "double" else int(c[n]) for n, t in types.items()]) for i, c in enumerate(found, 1)]
+    schema = "candidate int, " + ", ".join(f"{n} {t}" for n, t in types.items())
+    return mart.write(local_frame(spark, rows, schema), "gold", "search_candidates")
+
+
 def hyperparameter_search(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
-    """Random search with five stratified folds over the boosting grid; one row per candidate."""
+    """Search the boosting grid on five stratified folds, fit the best point to all train rows and bank it.
+
+    Returns the record of the search; ``chosen`` marks the point of the banked model.
+    """
+    found = search_candidates(spark, source_dir, points)
     mart = Datamart(spark, source_dir)
-    result = search_result(mart, training_rows(mart), "boosted", rerun=True, points=points)
-    best = result["best"]
-    rows = [
-        (
-            int(c["maxIter"]), int(c["maxDepth"]), float(c["stepSize"]), float(c["subsamplingRate"]),
-            str(c["featureSubsetStrategy"]), float(c["minInfoGain"]), int(c["minInstancesPerNode"]),
-            float(c["score"]), result.get("scorer", "score_auc"), all(c[k] == best[k] for k in best),
-        )
-        for c in result["candidates"]
-    ]
-    return local_frame(
-        spark,
-        rows,
-        "maxIter int, maxDepth int, stepSize double, subsamplingRate double, featureSubsetStrategy string, "
-        "minInfoGain double, minInstancesPerNode int, cv_score double, scorer string, chosen boolean",
-    )
+    train_and_bank(mart, "boosted", points)
+    best = search_result(mart, training_rows(mart), "boosted", points)["best"]
+    same = [F.col(name) == value for name, value in best.items()]
+    return found.withColumn("chosen", functools.reduce(operator.and_, same))
 
 
 def banked_model(mart: Datamart, family: str = "boosted", points: list[dict] | None = None):
@@ -673,20 +680,11 @@ def training_scores(mart: Datamart, model: PipelineModel, family: str, ts: DataF
     return mart.write(scored, "gold", f"training_scores_{model_name(family)}")
 
 
-def chosen_point(mart: Datamart, family: str) -> dict:
-    """What the last search of a model family chose, or the preset point if none was run."""
-    text = read_marker(mart.spark, os.path.join(model_bank(mart).root, "_search", f"{model_name(family)}.json"))
-    return json.loads(text)["best"] if text else credit.PRESET_POINTS[family]
-
-
 def train_and_bank(mart: Datamart, family: str, points: list[dict] | None = None) -> DataFrame:
-    """Fit on the train split, bank the pipeline with its registry row; returns the training set.
-
-    A search runs only if ``points`` gives it what to try.
-    """
+    """Fit the point that the search chose on the train split and bank the pipeline with its registry row; returns the training set."""
     ts = training_rows(mart)
-    point = search_result(mart, ts, family, points=points)["best"] if points else chosen_point(mart, family)
-    model = training.fit_model(_train_rows(ts), family, point)
+    point = search_result(mart, ts, family, points)["best"]
+    model = training.fit_model(_train_rows(ts), family, point, scratch(mart))
     summary = training.evaluate(training_scores(mart, model, family, ts)).collect()
     model_bank(mart).save(model_name(family), family, model, summary, point)
     return ts

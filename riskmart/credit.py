@@ -104,15 +104,15 @@ MEAN_IMPUTED = ["Num_Bank_Accounts", "Num_Credit_Card", "Num_of_Loan", "Num_of_D
 MEDIAN_IMPUTED = ["Delay_from_due_date", "Num_Credit_Inquiries", "Monthly_Balance", "Interest_Rate"]
 ONE_HOT = ["Occupation", "Credit_Mix", "Payment_of_Min_Amount", "Spending_Behaviour", "Payments_Size"]
 
-# Hyper-parameter grid of the boosted model, in the terms of MLlib's GBTClassifier.
+# Hyper-parameter grid of the boosted model.
 BOOSTED_GRID = {
-    "maxIter": [100, 200, 300],
-    "maxDepth": [2, 3],
-    "stepSize": [0.01, 0.05, 0.1],
-    "subsamplingRate": [0.7, 0.8],
-    "featureSubsetStrategy": ["0.7", "0.8"],
-    "minInfoGain": [0.0, 0.1, 0.5],
-    "minInstancesPerNode": [5, 10, 20],
+    "n_estimators": [100, 200, 300],
+    "max_depth": [2, 3],
+    "learning_rate": [0.01, 0.05, 0.1],
+    "subsample": [0.7, 0.8],
+    "colsample_bytree": [0.7, 0.8],
+    "gamma": [0.0, 0.1, 0.5],
+    "min_child_weight": [5, 10, 20],
     "reg_lambda": [10, 20, 50],
 }
 BOOSTED_SEARCH_POINTS = 50
@@ -121,12 +121,3 @@ SEARCH_FOLDS = 5
 # Logistic regression grid: inverse penalty strength C and the penalty kind.
 LOGISTIC_C = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 LOGISTIC_PENALTIES = ["l1", "l2"]
-
-#: Parameters to train with where no search was run: the boosted ones are what a full search of the grid chose.
-PRESET_POINTS = {
-    "boosted": {
-        "maxIter": 300, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.8",
-        "minInfoGain": 0.5, "minInstancesPerNode": 20,
-    },
-    "logistic": {"C": 0.1, "penalty": "l2"},
-}

@@ -1,5 +1,5 @@
 """Fitted preprocessing as persistable MLlib stages: imputation, one-hot encoding, scaling and
-missing-value handling for trees.
+assembly.
 
 Each estimator fits its statistics with one distributed aggregate on the training rows and
 returns a model whose ``transform`` is a single projection of built-in expressions.  Fitted values
@@ -205,81 +205,24 @@ class StandardizeModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWrit
         return df.withColumns(out)
 
 
-class MissingAware(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Make NULL usable by tree learners that reject missing values.
-
-    A column that has missing training values becomes two copies, one filled below the training
-    minimum and one above the maximum, so a split on either copy can send missing rows to either
-    side.  Other columns become one copy filled below the minimum.  Outputs ``<col>__lo`` and
-    ``<col>__hi``.
-    """
-
-    @keyword_only
-    def __init__(self, inputCols=None):
-        super().__init__()
-        self._setDefault(stats="{}")
-        self._set(**self._input_kwargs)
-
-    def _fit(self, df: DataFrame) -> "MissingAwareModel":
-        cols = self.getInputCols()
-        agg = df.agg(
-            *[F.min(_num(c)).alias(f"a{i}") for i, c in enumerate(cols)],
-            *[F.max(_num(c)).alias(f"b{i}") for i, c in enumerate(cols)],
-            *[F.count_if(_num(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)],
-        ).first()
-        stats = {}
-        for i, c in enumerate(cols):
-            lo, hi = agg[f"a{i}"], agg[f"b{i}"]
-            lo = 0.0 if lo is None else lo
-            hi = 0.0 if hi is None else hi
-            span = max(hi - lo, 1.0)
-            stats[c] = {"low": lo - span, "high": hi + span, "missing": agg[f"z{i}"] > 0}
-        return MissingAwareModel(inputCols=cols, stats=json.dumps(stats))
-
-
-class MissingAwareModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, inputCols=None, stats=None):
-        super().__init__()
-        self._setDefault(stats="{}")
-        self._set(**self._input_kwargs)
-
-    def outputCols(self) -> list[str]:
-        st = self.getStats()
-        out = []
-        for c in self.getInputCols():
-            out.append(f"{c}__lo")
-            if st[c]["missing"]:
-                out.append(f"{c}__hi")
-        return out
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        st = self.getStats()
-        out = {}
-        for c in self.getInputCols():
-            out[f"{c}__lo"] = F.coalesce(_num(c), F.lit(float(st[c]["low"])))
-            if st[c]["missing"]:
-                out[f"{c}__hi"] = F.coalesce(_num(c), F.lit(float(st[c]["high"])))
-        return df.withColumns(out)
-
-
 class Assemble(Transformer, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
     """Pack the stored, ordered numeric columns into one ``features`` vector.
 
-    Earlier stages leave no missing value in these columns; a value that is still missing (a
-    column absent from every training row) enters as 0.0."""
+    A value that is still missing enters as ``missing``: 0.0, or NaN for learners that know missing values."""
 
     outputCol = Param(Params._dummy(), "outputCol", "vector column", typeConverter=TypeConverters.toString)
+    missing = Param(Params._dummy(), "missing", "zero or nan", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCol="features"):
+    def __init__(self, inputCols=None, outputCol="features", missing="zero"):
         super().__init__()
-        self._setDefault(outputCol="features", stats="{}")
+        self._setDefault(outputCol="features", missing="zero", stats="{}")
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         from pyspark.ml.functions import array_to_vector
 
-        arr = F.array(*[F.coalesce(_num(c), F.lit(0.0)) for c in self.getInputCols()])
+        missing = F.lit(float("nan") if self.getOrDefault(self.missing) == "nan" else 0.0)
+        arr = F.array(*[F.coalesce(_num(c), missing) for c in self.getInputCols()])
         return df.withColumn(self.getOrDefault(self.outputCol), array_to_vector(arr))
 

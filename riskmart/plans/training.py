@@ -14,13 +14,13 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart import credit
-from riskmart.operators import metrics, models
-from riskmart.operators.preprocessing import Assemble, Impute, MissingAware, OneHot, Standardize
+from riskmart.operators import boosting, linear, metrics, models
+from riskmart.operators.preprocessing import Assemble, Impute, OneHot, Standardize
 from riskmart.operators.splits import stratified_split, temporal_split
 from riskmart.plans.gold import FEATURE_STORE_COLUMNS
 from riskmart.sources.tables import add_months, latest_version, new_version, path_exists, write_marker, write_table
@@ -97,13 +97,10 @@ def fit_preprocessing(train: DataFrame, family: str) -> tuple[list, list[str]]:
     onehot = add(OneHot(inputCols=CATEGORICAL))
     scaled = SCALED + (credit.FE_MEAN_COLUMNS if family == "logistic" else [])
     add(Standardize(inputCols=scaled))
-    if family == "boosted":
-        aware = add(MissingAware(inputCols=NUMERIC))
-        cols = aware.outputCols() + onehot.outputCols()
-    else:
+    if family == "logistic":
         add(Impute(inputCols=NUMERIC, strategy="mean"))
-        cols = NUMERIC + onehot.outputCols()
-    stages.append(Assemble(inputCols=cols))
+    cols = NUMERIC + onehot.outputCols()
+    stages.append(Assemble(inputCols=cols, missing="nan" if family == "boosted" else "zero"))
     return stages, cols
 
 
@@ -115,84 +112,51 @@ def prepared(train: DataFrame, stages: list, label: str, weight) -> DataFrame:
     )
 
 
-def boosted_param_maps(gbt, points: list[dict]) -> list:
-    """Distinct MLlib parameter maps of the sampled grid points."""
-    seen, maps = set(), []
-    for p in points:
-        key = tuple(sorted((k, v) for k, v in p.items() if k in models.GBT_PARAMS))
-        if key in seen:
-            continue
-        seen.add(key)
-        maps.append({gbt.getParam(k): v for k, v in key})
-    return maps
-
-
-def search_boosted(
-    train: DataFrame, points: list[dict] | None = None, parallelism: int = 16, scorer: str = "score_auc"
-) -> dict:
-    """Random search with stratified folds over the boosting grid; returns the chosen point and
-    the average fold metric of every candidate."""
-    if points is None:
-        # points that differ only in what the classifier doesn't have would be the same candidate
-        grid = {k: v for k, v in credit.BOOSTED_GRID.items() if k in models.GBT_PARAMS}
-        points = models.sample_points(grid, credit.BOOSTED_SEARCH_POINTS, credit.SPLIT_SEED)
-    stages, _ = fit_preprocessing(train, "boosted")
-    data = prepared(train, stages, "label", models.positive_weight("label", credit.POSITIVE_WEIGHT))
-    try:
-        gbt = models.boosted()
-        maps = boosted_param_maps(gbt, points)
-        cv = models.search(data, gbt, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism, scorer=scorer)
-        best = int(max(range(len(maps)), key=lambda i: cv.avgMetrics[i]))
-        chosen = {p.name: v for p, v in maps[best].items()}
-        return {
-            "best": chosen,
-            "scorer": scorer,
-            "candidates": [{**{p.name: v for p, v in m.items()}, "score": s} for m, s in zip(maps, cv.avgMetrics)],
-            "points": len(points),
-        }
-    finally:
-        data.unpersist()
+def _weight(train: DataFrame, family: str) -> Column:
+    if family == "boosted":
+        return models.positive_weight("label", credit.POSITIVE_WEIGHT)
+    n = train.agg(F.count("*").alias("all"), F.count_if(F.col("label") == 1).alias("positive")).head()
+    return models.balanced_weight("label", n["all"], n["positive"])
+
 
+def search(train: DataFrame, family: str, folder: str, points: list[dict] | None = None) -> dict:
+    """Try every one of ``points`` on five stratified folds; returns the best and the record of all.
 
-def search_logistic(train: DataFrame, parallelism: int = 8, scorer: str = "score_auc") -> dict:
-    """Five-fold search over C and the penalty of the logistic model."""
-    stages, _ = fit_preprocessing(train, "logistic")
-    n = train.count()
-    pos = train.where(F.col("label") == 1).count()
-    data = prepared(train, stages, "label", models.balanced_weight("label", n, pos))
+    A point's score on a fold is the mean share of defaults and non-defaults predicted right after fitting on the other
+    folds. Without ``points``, 50 of the boosting grid or all of the logistic one are tried. All points and folds are fitted
+    together; ``folder`` takes what large searches keep on the way.
+    """
+    folds = range(credit.SEARCH_FOLDS)
+    stages, _ = fit_preprocessing(train, family)
+    data = prepared(train, stages, "label", _weight(train, family))
     try:
-        lr = models.logistic(1.0, "l2", n)
-        maps, labels = [], []
-        for pen in credit.LOGISTIC_PENALTIES:
-            for C in credit.LOGISTIC_C:
-                maps.append({lr.regParam: 1.0 / (C * max(n, 1)), lr.elasticNetParam: 1.0 if pen == "l1" else 0.0})
-                labels.append({"C": C, "penalty": pen})
-        cv = models.search(data, lr, maps, folds=credit.SEARCH_FOLDS, parallelism=parallelism, scorer=scorer)
-        best = int(max(range(len(maps)), key=lambda i: cv.avgMetrics[i]))
-        return {
-            "best": labels[best],
-            "scorer": scorer,
-            "candidates": [{**lab, "score": s} for lab, s in zip(labels, cv.avgMetrics)],
-            "points": len(maps),
-        }
+        if family == "boosted":
+            points = points or models.sample_points(credit.BOOSTED_GRID, credit.BOOSTED_SEARCH_POINTS, credit.SPLIT_SEED)
+            blocks, cuts = boosting.binned(data)
+            forests = [boosting.Forest(point, fold) for point in points for fold in folds]
+            scores = boosting.fold_scores(blocks, boosting.grow(blocks, cuts, forests, folder))
+            blocks.unpersist()
+        else:
+            points = points or models.grid_points({"penalty": credit.LOGISTIC_PENALTIES, "C": credit.LOGISTIC_C})
+            fits = [linear.Fit(point["penalty"], point["C"], fold) for point in points for fold in folds]
+            scores = linear.fold_scores(data, linear.solve(data, fits))
     finally:
         data.unpersist()
+    candidates = models.ranked(points, [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))])
+    return {"best": models.best_point(candidates, list(points[0])), "candidates": candidates}
 
 
-def fit_model(train: DataFrame, family: str, point: dict) -> PipelineModel:
+def fit_model(train: DataFrame, family: str, point: dict, folder: str) -> PipelineModel:
     """Fit preprocessing and the classifier on ``train``; returns the bankable pipeline."""
     stages, _ = fit_preprocessing(train, family)
-    if family == "boosted":
-        weight = models.positive_weight("label", credit.POSITIVE_WEIGHT)
-        clf = models.boosted(point)
-    else:
-        n = train.count()
-        pos = train.where(F.col("label") == 1).count()
-        weight = models.balanced_weight("label", n, pos)
-        clf = models.logistic(point["C"], point["penalty"], n)
-    data = prepared(train, stages, "label", weight)
+    data = prepared(train, stages, "label", _weight(train, family))
     try:
-        fitted = clf.fit(data)
+        if family == "boosted":
+            blocks, cuts = boosting.binned(data)
+            fitted = boosting.BoostedTrees.of(boosting.grow(blocks, cuts, [boosting.Forest(point, -1)], folder)[0])
+            blocks.unpersist()
+        else:
+            fitted = linear.LogisticScores.of(linear.solve(data, [linear.Fit(point["penalty"], point["C"], -1)])[0], data)
     finally:
         data.unpersist()
     return PipelineModel(stages=stages + [fitted])

@@ -10,10 +10,8 @@ from riskmart.plans.datamart import Datamart
 from .conftest import data_dir
 
 POINTS = [
-    {"maxIter": 5, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8",
-     "minInfoGain": 0.0, "minInstancesPerNode": 5},
-    {"maxIter": 5, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8",
-     "minInfoGain": 0.0, "minInstancesPerNode": 10},
+    {"n_estimators": 5, "max_depth": depth, "learning_rate": 0.3, "subsample": 0.8, "colsample_bytree": 0.8, "gamma": 0.0, "min_child_weight": 5, "reg_lambda": 10}
+    for depth in (2, 3)
 ]
 
 
@@ -28,6 +26,12 @@ def test_boosted_model_bank_and_scoring(spark):
     train_auc = metrics.roc_auc(out.where("split = 'train'"), "label", "score").first().roc_auc
     assert train_auc > 0.7
 
+    record = catalog.search_candidates(spark, src, points=POINTS).collect()
+    assert [r.candidate for r in record] == [1, 2] and min(r["rank"] for r in record) == 1
+    best = next(r for r in record if r["rank"] == 1)
+    folds = [best[f"fold_{i}_score"] for i in range(5)]
+    assert abs(best.mean_score - sum(folds) / 5) < 1e-12
+
     # The reloaded banked pipeline reproduces the banked scores exactly.
     a = sorted((r.Customer_ID, r.snapshot_date, r.score) for r in out.collect())
     model = catalog.model_bank(mart).load(catalog.model_name("boosted"))
