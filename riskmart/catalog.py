@@ -27,9 +27,9 @@ from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix, nul
 from riskmart.operators import metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
-from riskmart.plans import bronze, gold, monitoring, scoring, silver, training
-from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LEDGER_MONTH_LIST, Datamart, label_months
-from riskmart.sources.tables import in_months, local_frame, month_spine, read_marker, write_marker, write_table
+from riskmart.plans import bronze, gold, monitoring, refresh, scoring, silver, training
+from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LANDED_FEEDS, LEDGER_MONTH_LIST, Datamart, label_months
+from riskmart.sources.tables import datamart_root, in_months, local_frame, month_spine, read_marker, state_of, write_marker, write_table
 
 # -- shared plan fragments ----------------------------------------------------------------------
 
@@ -99,6 +99,15 @@ def bronze_financials_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return Datamart(spark, source_dir).bronze_financials()
 
 
+def land_csv_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the four feeds from ``<name>.csv`` files with a header line as bronze tables; returns the attributes."""
+    mart = Datamart(spark, source_dir, csv=True)
+    mart.bronze_ledger()
+    mart.bronze_clickstream()
+    mart.bronze_financials()
+    return mart.bronze_attributes()
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns each feed contributes per snapshot month when landed."""
     mart = Datamart(spark, source_dir)
@@ -213,6 +222,23 @@ def gold_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.once("gold", "feature_store", lambda: feature_store_frame(mart))
 
 
+def incremental_datamart_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    standing: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
+    until: dt.datetime = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Bring a datamart that stands as of ``standing`` up to ``until``, rebuilding only what newly landed rows affect.
+
+    It lies beside the datamart of all landed rows. Returns its feature store.
+    """
+    feeds = state_of(spark, [f"{source_dir}/{feed}.parquet" for feed in LANDED_FEEDS])
+    root = os.path.join(datamart_root(spark, source_dir), "standing", feeds)
+    if refresh.taken_up_to(Datamart(spark, source_dir, root)) is None:
+        refresh.build(Datamart(spark, source_dir, root, standing))
+    return refresh.refresh(Datamart(spark, source_dir, root, until))
+
+
 def datamart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every data stage in order, from the raw feeds to the feature and label stores."""
     return Datamart(spark, source_dir).build()
@@ -747,19 +773,43 @@ def score_cohort(
     family: str = "boosted",
     force: bool = False,
 ) -> DataFrame:
-    """Score one application cohort with the banked model; skip a committed cohort unless forced."""
+    """Score the applications of one cohort that have no committed score of the banked model yet, or all if forced."""
     mart = Datamart(spark, source_dir)
     name = model_name(family)
     model = banked_model(mart, family)
     path = predictions_path(mart, family)
-    committed = scoring.predictions(spark, path).where(
-        (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
-    )
-    if force or committed.limit(1).count() == 0:
+    if force:
         scoring.replace_month(spark, model, name, feature_store_table(mart), cohort, path)
-    return scoring.predictions(spark, path).where(
-        (F.col("model_name") == name) & (F.col("snapshot_date") == F.lit(cohort))
-    )
+    return scoring.score_months(spark, model, name, feature_store_table(mart), [cohort], path)
+
+
+def explain_cohort_scores(spark: SparkSession, source_dir: str, cohort: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """How much each feature raised or lowered every applicant's log-odds of default in the logistic model."""
+    mart = Datamart(spark, source_dir)
+    rows = feature_store_table(mart).where(F.col("snapshot_date") == F.lit(cohort))
+    return training.explain(banked_model(mart, "logistic"), rows)
+
+
+BACKTEST_DATES = month_spine(dt.date(2024, 9, 1), dt.date(2025, 2, 1))
+
+
+def rolling_backtest(spark: SparkSession, source_dir: str, points: list[dict] | None = None) -> DataFrame:
+    """Scores that models of six successive train dates give to the five months before each, which they never saw.
+
+    All use the parameters that the boosting search chose. The AUC by train date and cohort is stored beside the scores.
+    """
+    mart = Datamart(spark, source_dir)
+    point = search_result(mart, training_rows(mart), "boosted", points)["best"]
+    features, labels = feature_store_table(mart), mart.write(label_frame(mart), "gold", "backtest_labels")
+    scored = []
+    for date in BACKTEST_DATES:
+        rows = mart.write(training.training_set(features, labels, date), "gold", f"backtest_rows_{date:%Y_%m}")
+        model = training.fit_model(_train_rows(rows), "boosted", point, scratch(mart))
+        unseen = training.score_rows(model, rows.where("split = 'oot'"), keep=("Customer_ID", "snapshot_date", "label"))
+        scored.append(unseen.select(F.lit(date).alias("train_date"), "Customer_ID", "snapshot_date", "label", "score"))
+    out = mart.write(functools.reduce(DataFrame.unionByName, scored), "gold", "backtest_scores")
+    mart.write(metrics.roc_auc(out, "label", "score", ["train_date", "snapshot_date"]), "gold", "backtest_auc")
+    return out
 
 
 def score_backfill(spark: SparkSession, source_dir: str, family: str = "boosted") -> DataFrame:

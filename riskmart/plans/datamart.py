@@ -13,11 +13,13 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmart import credit
 from riskmart.operators import profiling
 from riskmart.plans import bronze, gold, silver
-from riskmart.sources.feeds import read_feed
+from riskmart.sources.csv_files import read_csv
+from riskmart.sources.feeds import FEED_SCHEMAS, read_feed
 from riskmart.sources.tables import (
     add_months,
     datamart_root,
@@ -39,19 +41,32 @@ CLICKSTREAM_MONTH_LIST = month_spine(*credit.CLICKSTREAM_MONTHS)
 FEEDS = ("loan_ledger", "clickstream", "customer_attributes", "customer_financials")
 
 
+#: Feeds whose rows carry the time at which they landed.
+LANDED_FEEDS = ("loan_ledger", "clickstream")
+
+
 class Datamart:
-    """Tables of one set of source feeds under one root folder."""
+    """Tables of one set of source feeds under one root folder.
+
+    With ``until``, rows that landed later are not seen. Feeds are Parquet files, or CSV files with ``csv``.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, until: dt.datetime | None = None, csv: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or datamart_root(spark, source_dir)
+        self.until = until
+        self.csv = csv
 
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.source_dir, name)
+        if self.csv:
+            rows = read_csv(self.spark, f"{self.source_dir}/{name}.csv", FEED_SCHEMAS[name])
+        else:
+            rows = read_feed(self.spark, self.source_dir, name)
+        return rows.where(F.col("loaded_at") <= F.lit(self.until)) if self.until and name in LANDED_FEEDS else rows
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, os.path.join(self.path(layer, name), "_SUCCESS")) or path_exists(
@@ -136,7 +151,7 @@ class Datamart:
 
     # -- gold -------------------------------------------------------------------------------
     def gold_label_store(self, months=None) -> DataFrame:
-        ledger = self.read("silver", "loan_daily")
+        ledger = self.read("silver", "loan_daily", months=months)
         labels = gold.label_store(ledger)
         if months is None:
             months = label_months()

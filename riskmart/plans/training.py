@@ -14,13 +14,14 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart import credit
 from riskmart.operators import boosting, linear, metrics, models
-from riskmart.operators.preprocessing import Assemble, Impute, OneHot, Standardize
+from riskmart.operators.preprocessing import Assemble, Impute, OneHot, OneHotModel, Standardize, one_hot_name
 from riskmart.operators.splits import stratified_split, temporal_split
 from riskmart.plans.gold import FEATURE_STORE_COLUMNS
 from riskmart.sources.tables import add_months, latest_version, new_version, path_exists, write_marker, write_table
@@ -170,6 +171,26 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep=("Customer_ID", "snap
     return out.select(*keep, models.probability_of_default().alias("score"))
 
 
+def explain(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """One row for each of ``rows`` and feature: its contribution to the log-odds, their base, and the score.
+
+    A feature's inputs, all its one-hot columns together, contribute their weights times what they exceed their means over
+    the train rows by. The base is what the means alone give, so base and contributions add up to the log-odds.
+    """
+    *prepare, assemble, fitted = model.stages
+    *weights, intercept = fitted.getOrDefault(fitted.weights)
+    means, inputs = fitted.getOrDefault(fitted.means), assemble.getInputCols()
+    layout = next(s for s in prepare if isinstance(s, OneHotModel)).getStats()
+    source = {one_hot_name(c, v): c for c, values in layout.items() for v in values[1:]}
+    of = {feature: [i for i, name in enumerate(inputs) if source.get(name, name) == feature] for feature in FEATURES}
+    scored = model.transform(add_calendar(rows)).select("Customer_ID", "snapshot_date", vector_to_array("features").alias("x"), models.probability_of_default().alias("score"))
+    share = lambda i: (F.col("x")[i] - F.lit(means[i])) * F.lit(weights[i])
+    shares = [F.struct(F.lit(f).alias("feature"), sum(map(share, of[f]), F.lit(0.0)).alias("contribution")) for f in FEATURES]
+    base = intercept + sum(w * m for w, m in zip(weights, means, strict=True))
+    found = scored.select("Customer_ID", "snapshot_date", "score", F.explode(F.array(*shares)).alias("part"))
+    return found.select("Customer_ID", "snapshot_date", "part.feature", "part.contribution", F.lit(base).alias("base"), "score")
+
+
 def evaluate(scored: DataFrame, by=("split",)) -> DataFrame:
     """AUC, Gini (3 decimals), F2 at >= 0.5 (4 decimals), rows and bad rate per split."""
     by = list(by)
