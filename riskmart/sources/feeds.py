@@ -110,30 +110,3 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read any table of a source folder with the schema stored in its files."""
     return spark.read.parquet(feed_path(source_dir, name))
-
-
-def read_csv_feed(spark: SparkSession, path: str, name: str | None = None, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV extract of a feed.
-
-    With a feed ``name`` (or an explicit ``schema``) the declared schema is applied; otherwise every
-    column is read as text, so nothing is guessed.  Quotes inside quoted fields are doubled, as
-    spreadsheet-style writers emit them.
-    """
-    if schema is None and name is not None:
-        schema = FEED_SCHEMAS[name]
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", False).csv(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV extract (replacing ``path``) that ``read_csv_feed`` reads back unchanged."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )

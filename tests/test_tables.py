@@ -50,16 +50,6 @@ def test_build_is_idempotent_and_resumable(spark, scratch_dir):
         assert mart.read("audit", feed).agg(F.sum("row_count")).first()[0] == mart.read("bronze", feed).count()
 
 
-def test_csv_round_trip_keeps_text_exactly(spark, scratch_dir):
-    from riskmart.sources.feeds import read_csv_feed, read_feed, write_csv
-
-    src = read_feed(spark, data_dir("sf0.001"), "customer_attributes")
-    path = os.path.join(scratch_dir, "attributes_csv")
-    write_csv(src, path)
-    back = read_csv_feed(spark, path, "customer_attributes")
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
-
-
 def test_monthly_writes_bring_a_month_together(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     rows = spark.range(4000).repartition(16).select("id", F.expr("date_add(date'2023-01-01', int(id % 3))").alias("day"))
