@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.operators import metrics
+from riskmart.plans import training
 from riskmart.plans.datamart import Datamart
 
 from .conftest import data_dir
@@ -51,3 +52,27 @@ def test_boosted_model_bank_and_scoring(spark):
 
     cohort = catalog.score_cohort(spark, src)
     assert cohort.count() == features.where(F.col("snapshot_date") == F.lit("2024-06-01").cast("date")).count()
+
+
+def test_contributions_add_up_to_the_score(spark):
+    src = data_dir("sf0.01")
+    found = catalog.explain_cohort_scores(spark, src)
+    total = found.groupBy("Customer_ID", "score", "base").agg(F.sum("contribution").alias("sum"), F.count("*").alias("n"))
+    off = F.abs(F.col("base") + F.col("sum") - F.ln(F.col("score") / (1 - F.col("score"))))
+    worst = total.where("n = 60").agg(F.max(off).alias("off"), F.count("*").alias("n")).first()
+    assert worst.off < 1e-6 and worst.n > 20
+
+    # over the rows that the model learned from, a feature contributes nothing on average
+    mart = Datamart(spark, src)
+    train = catalog.training_rows(mart).where("split = 'train'")
+    means = training.explain(catalog.banked_model(mart, "logistic"), train).groupBy("feature").agg(F.avg("contribution").alias("mean"))
+    assert means.agg(F.max(F.abs("mean"))).first()[0] < 1e-6
+
+
+def test_backtest_scores_only_months_that_a_model_never_saw(spark):
+    src = data_dir("sf0.01")
+    scores = catalog.rolling_backtest(spark, src, points=POINTS)
+    late = F.months_between("train_date", "snapshot_date")
+    seen = scores.agg(F.min(late).alias("a"), F.max(late).alias("b"), F.count_distinct("train_date").alias("n")).first()
+    assert (seen.a, seen.b, seen.n) == (1, 5, 6)
+    assert metrics.roc_auc(scores, "label", "score").first().roc_auc > 0.55
