@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from riskmart import credit
 from riskmart.functions import arrears
 from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix, null_if_in
-from riskmart.operators import metrics, profiling
+from riskmart.operators import histograms, metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
-from riskmart.plans import bronze, gold, monitoring, refresh, scoring, silver, training
+from riskmart.plans import bronze, gold, history, monitoring, refresh, scoring, silver, training
 from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LANDED_FEEDS, LEDGER_MONTH_LIST, Datamart, label_months
 from riskmart.sources.tables import datamart_root, in_months, local_frame, month_spine, read_marker, state_of, write_marker, write_table
 
@@ -132,6 +132,13 @@ def silver_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.write(silver.silver_ledger(landed_ledger(mart)), "silver", "loan_daily", "snapshot_date", LEDGER_MONTH_LIST)
 
 
+def ledger_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state reported for a loan and month, and the time during which it was the latest."""
+    mart = Datamart(spark, source_dir)
+    out = history.take_in(mart, landed_ledger(mart))
+    return out.select(*mart.feed("loan_ledger").drop("loaded_at").columns, "version", "valid_from", "valid_to")
+
+
 def silver_loan_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct loan products with a positive instalment; copied unchanged to gold."""
     mart = Datamart(spark, source_dir)
@@ -355,6 +362,11 @@ def arrears_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How loans move between days-past-due buckets from one month to the next."""
+    return profiling.roll_rates(ledger_frame(Datamart(spark, source_dir)))
+
+
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature-store rows and customers per application month, in date order."""
     mart = Datamart(spark, source_dir)
@@ -501,6 +513,13 @@ def model_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.scorecard(mart.feed("score_log"), label_frame(mart))
 
 
+def champion_challenger_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Difference in AUC of champion and challenger on the same loans per cohort window, with its error."""
+    mart = Datamart(spark, source_dir)
+    cases = monitoring.comparison_cases(mart.feed("score_log"), label_frame(mart), credit.CHAMPION, credit.CHALLENGER)
+    return monitoring.compare_models(mart.write(cases, "gold", "comparison_cases"))
+
+
 def score_band_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calibration and gains per score band: default rate beside mean score, and defaults caught from there up."""
     mart = Datamart(spark, source_dir)
@@ -848,7 +867,14 @@ def feature_psi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """PSI of every numeric feature per application month against the fit-window baseline."""
     mart = Datamart(spark, source_dir)
     fs = feature_store_table(mart)
-    stacked = stack_columns(fs, FEATURE_PSI_COLUMNS, keep=["snapshot_date"]).withColumnRenamed("column_name", "feature")
-    base = stacked.where(in_months("snapshot_date", FIT_WINDOW_MONTHS))
-    out = metrics.psi(base, stacked, "value", ["feature"], ["snapshot_date"])
+    fit = F.col("snapshot_date").isin(FIT_WINDOW_MONTHS)
+    edges = histograms.quantile_edges(fs.where(fit), FEATURE_PSI_COLUMNS, credit.PSI_BINS)
+    out = histograms.stability(histograms.bin_counts(fs, edges, ["snapshot_date"]), "snapshot_date", fit, credit.PSI_FLOOR)
     return out.select("feature", "snapshot_date", "values", "psi")
+
+
+def feature_information_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each feature alone separates defaults from good loans, and in which of its ranges."""
+    rows = _fit_rows(Datamart(spark, source_dir))
+    edges = histograms.quantile_edges(rows, FEATURE_PSI_COLUMNS, credit.PSI_BINS)
+    return histograms.information_value(rows, edges, credit.ONE_HOT, floor=credit.PSI_FLOOR)

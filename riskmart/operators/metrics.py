@@ -2,15 +2,15 @@
 
 Every metric takes ``by`` columns, so one job evaluates all models, splits or months at once.
 
-ROC AUC is computed exactly from rank sums without a global sort: scores are counted per
-(group, coarse score bucket, score); running negative counts come from a window over the small
-per-bucket table plus a window inside each bucket, so no task holds more than one bucket of one
-group.  PSI bins comparison values on quantile edges of a baseline; the edges are a few values per
+ROC AUC is computed exactly from rank sums without a global sort: score ranges taken from a quantile
+sketch hold about equally many distinct scores, wherever those lie.  Each range is ranked by itself,
+and a window over the small table of ranges adds what lies below.  PSI bins comparison values on quantile edges of a baseline; the edges are a few values per
 group and travel as a broadcast table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from riskmart.operators.quantiles import LINEAR, approx_quantiles, exact_quantiles
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    """Monotone coarse bucket of a probability-like score (values outside [0, 1] are clamped)."""
-    return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
+def _bucket(score: Column, edges: Column, buckets: int) -> Column:
+    """Number of the ``buckets - 1`` sorted edges at or below the score, found by way of every few of them."""
+    step = math.isqrt(buckets - 1) + 1
+    jumps = F.array(*[F.lit(i) for i in range(step, buckets, step)]).cast("array<int>")
+    near = F.size(F.filter(jumps, lambda i: F.element_at(edges, i) <= score)) * step
+    return near + F.size(F.filter(F.slice(edges, near + 1, step), lambda e: e <= score))
 
 
 def _flagged(label: str, score: str, threshold: float | None) -> list[Column]:
@@ -44,68 +47,88 @@ def roc_auc(
     by = list(by)
     rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
     flagged = _flagged(label, score, threshold)
+    flagged_names = ["tp", "fp"] if flagged else []
     s = F.col(score).cast("double")
-    per_score = rows.groupBy(*by, _bucket(s, buckets).alias("_b"), s.alias("_s")).agg(
+    edges = rows.agg(F.percentile_approx(s, [i / buckets for i in range(1, buckets)], 10 * buckets)).scalar()
+    per_score = rows.groupBy(*by, s.alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"), *flagged
+    ).withColumn("_edges", edges)
+    per_score = per_score.withColumn("_b", _bucket(F.col("_s"), F.col("_edges"), buckets)).drop("_edges")
+    inside = Window.partitionBy(*by, "_b").orderBy("_s")
+    per_bucket = per_score.withColumn("_u", _won(inside)).groupBy(*by, "_b").agg(
+        *[F.sum(c).alias(c) for c in ("_u", "_pos", "_neg", *flagged_names)]
     )
-    per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
-    wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*by, "_b", F.coalesce(F.sum("_bneg").over(wb), F.lit(0)).alias("_neg_before_b"))
-    ws = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    per_score = per_score.withColumn("_neg_before_s", F.coalesce(F.sum("_neg").over(ws), F.lit(0)))
-    joined = per_score.join(per_bucket, by + ["_b"])
-    contrib = F.col("_pos").cast("double") * (
-        F.col("_neg_before_b") + F.col("_neg_before_s") + F.col("_neg").cast("double") * 0.5
-    )
-    out = joined.groupBy(*by).agg(
-        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
-        *[F.sum(c).alias(c) for c in ("tp", "fp") if flagged],
-    )
-    return out.select(
-        *by,
-        (F.col("positives") + F.col("negatives")).alias("n"),
-        "positives",
-        "negatives",
-        F.when(
-            (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")),
-        ).alias("roc_auc"),
-        *[c for c in ("tp", "fp") if flagged],
+    below = F.coalesce(F.sum("_neg").over(Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    out = per_bucket.withColumn("_u", F.col("_u") + F.col("_pos").cast("double") * below).groupBy(*by).agg(
+        F.sum("_u").alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+        *[F.sum(c).alias(c) for c in flagged_names],
     )
+    return out.select(*by, *_auc_columns(flagged_names))
 
 
-def binned_roc_auc(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 65536, threshold: float | None = None
+def _auc_columns(more: Sequence[str]) -> list[str | Column]:
+    auc = F.try_divide("_u", F.col("positives").cast("double") * F.col("negatives")).alias("roc_auc")
+    return [(F.col("positives") + F.col("negatives")).alias("n"), "positives", "negatives", auc, *more]
+
+
+def _won(order: Window) -> Column:
+    """Pairs that the positives of a score win against negatives in the window, ties counting half."""
+    below = F.coalesce(F.sum("_neg").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return F.col("_pos").cast("double") * (below + F.col("_neg") * F.lit(0.5))
+
+
+def approx_roc_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), ranges: int = 1000, threshold: float | None = None
 ) -> DataFrame:
-    """ROC AUC from per-bucket counts only (scores sharing a bucket count as ties).
+    """ROC AUC from counts per score range; scores inside one range count as ties.
 
-    The error is at most half the share of (positive, negative) pairs that share a bucket; with
-    2^16 buckets over [0, 1] and scores kept to four decimals, every distinct score has its own
-    bucket.  Same columns as ``roc_auc``.
+    A quantile sketch gives each group its own ranges, and a score on a limit has a range to itself.  So a range
+    holds one score or at most 1.2 / ``ranges`` of the group's rows, and the error is at most 1.2 / ``ranges``
+    for scores of any size and spread; groups of few scores are exact.  The limits of all groups go to every
+    task: use it for groups as few as models and cohorts.  Same columns as ``roc_auc``.
     """
     by = list(by)
-    rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    s = F.col(score).cast("double")
+    rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).withColumn("_s", s)
     flagged = _flagged(label, score, threshold)
-    per_bucket = rows.groupBy(*by, _bucket(F.col(score).cast("double"), buckets).alias("_b")).agg(
+    kept = ["tp", "fp"] if flagged else []
+    edges = rows.groupBy(*by).agg(F.percentile_approx("_s", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_edges"))
+    rows = rows.join(F.broadcast(edges), by or None).withColumn("_b", _bucket(F.col("_s"), F.col("_edges"), ranges))
+    on_limit = F.coalesce(F.try_element_at("_edges", F.nullif(F.col("_b"), F.lit(0))) == F.col("_s"), F.lit(False))
+    per_range = rows.groupBy(*by, (F.col("_b") * 2 - on_limit.cast("int")).alias("_b")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"), *flagged
     )
-    wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_neg").over(wb), F.lit(0)))
-    contrib = F.col("_pos").cast("double") * (F.col("_before") + F.col("_neg").cast("double") * 0.5)
-    out = per_bucket.groupBy(*by).agg(
-        F.sum(contrib).alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
-        *[F.sum(c).alias(c) for c in ("tp", "fp") if flagged],
+    out = per_range.withColumn("_u", _won(Window.partitionBy(*by).orderBy("_b"))).groupBy(*by).agg(
+        *[F.sum(c).alias(name) for c, name in (("_u", "_u"), ("_pos", "positives"), ("_neg", "negatives"), *zip(kept, kept))]
     )
-    return out.select(
-        *by,
-        (F.col("positives") + F.col("negatives")).alias("n"),
-        "positives",
-        "negatives",
-        F.when(
-            (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")),
-        ).alias("roc_auc"),
-        *[c for c in ("tp", "fp") if flagged],
+    return out.select(*by, *_auc_columns(kept))
+
+
+def placements(df: DataFrame, label: str, score: str, by: Sequence[str], weight: str, buckets: int = 1024) -> DataFrame:
+    """Per group and score: the share of negatives that a positive of this score beats (``as_positive``), and the
+    share of positives that beat a negative of this score (``as_negative``), ties counting half.
+
+    A row counts ``weight`` times.
+    """
+    by = list(by)
+    # Two branches below use the edges, so they are fixed first.
+    edges = df.agg(F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
+    count = lambda y: F.sum(F.when(F.col(label) == y, F.col(weight)).otherwise(0))
+    per_score = df.groupBy(*by, score).agg(count(1).alias("_pos"), count(0).alias("_neg"))
+    per_score = per_score.withColumn("_b", _bucket(F.col(score), F.lit(edges or [0.0]), buckets))
+    group = Window.partitionBy(*by)
+    upto = lambda c, w, order: F.sum(c).over(w.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")).select(
+        *by, "_b", (upto("_n", group, "_b") - F.col("_n")).alias("_neg_before"), (upto("_p", group, "_b") - F.col("_p")).alias("_pos_before"),
+        F.sum("_p").over(group).alias("_positives"), F.sum("_n").over(group).alias("_negatives"),
+    )
+    inside = Window.partitionBy(*by, "_b")
+    ranked = per_score.withColumns({"_neg_upto": upto("_neg", inside, score), "_pos_upto": upto("_pos", inside, score)})
+    ranked = ranked.join(per_bucket, [*by, "_b"])
+    beaten = F.col("_neg_before") + F.col("_neg_upto") - F.col("_neg") / 2
+    beating = F.col("_positives") - F.col("_pos_before") - F.col("_pos_upto") + F.col("_pos") / 2
+    return ranked.select(
+        *by, score, F.try_divide(beaten, "_negatives").alias("as_positive"), F.try_divide(beating, "_positives").alias("as_negative")
     )
 
 

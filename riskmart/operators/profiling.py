@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskmart.functions import arrears
 from riskmart.functions.text import entity_from_id
 
 
@@ -182,3 +183,18 @@ def label_coverage(features: DataFrame, labels: DataFrame, key: str) -> DataFram
         "snapshot_date", "feature_rows", "labelled_rows",
         (F.col("feature_rows") - F.col("labelled_rows")).alias("unlabelled_rows"), "joined_rows",
     )
+
+
+def roll_rates(ledger: DataFrame, latest: str = "loaded_at") -> DataFrame:
+    """How loans move between days-past-due buckets from one month to the next.
+
+    Of several rows of a loan and month the one with the last ``latest`` counts. A loan without a row in the next
+    calendar month moves to 'none'. ``share`` is the part of the month's loans in ``from_bucket``.
+    """
+    states = ledger.groupBy("loan_id", "snapshot_date").agg(F.max_by(arrears.dpd_bucket("dpd"), latest).alias("from_bucket"))
+    history = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    follows = F.lead("snapshot_date").over(history) == F.add_months("snapshot_date", 1)
+    moves = states.withColumn("to_bucket", F.when(follows, F.lead("from_bucket").over(history)).otherwise("none"))
+    counts = moves.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    start = Window.partitionBy("snapshot_date", "from_bucket")
+    return counts.withColumn("share", F.col("loans") / F.sum("loans").over(start))

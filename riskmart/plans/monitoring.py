@@ -44,7 +44,7 @@ def discrimination(
     approx: bool = False,
 ) -> DataFrame:
     """Pairs, positives, ROC AUC and F-beta per group of score/label pairs."""
-    auc_fn = metrics.binned_roc_auc if approx else metrics.roc_auc
+    auc_fn = metrics.approx_roc_auc if approx else metrics.roc_auc
     found = auc_fn(pairs, "label", "model_predictions", by, threshold=threshold)
     f = metrics.f_score(F.col("tp"), F.col("positives") - F.col("tp"), F.col("fp"), beta)
     return found.select(*by, F.col("n").alias("pairs"), "positives", "roc_auc", f.alias("f2_score"))
@@ -173,6 +173,49 @@ def band_performance(
     )
 
 
+def comparison_cases(scores: DataFrame, labels: DataFrame, champion: str, challenger: str, lag_months: int = credit.LABEL_LAG_MONTHS) -> DataFrame:
+    """Labelled loans that both models scored, counted by window, label and pair of scores."""
+    of = lambda model: F.max(F.when(F.col("model_name") == model, F.col("model_predictions").cast("double")))
+    both = scored(scores).groupBy("Customer_ID", "snapshot_date").agg(of(champion).alias("champion"), of(challenger).alias("challenger"))
+    both = both.where("champion is not null and challenger is not null").withColumn("window", window_of()).where("window is not null")
+    observed = both.withColumn("snapshot_date", F.add_months("snapshot_date", lag_months))
+    cases = labels.distinct().join(observed, ["Customer_ID", "snapshot_date"])
+    return cases.groupBy("window", "label", "champion", "challenger").agg(F.count(F.lit(1)).alias("cases"))
+
+
+def compare_models(cases: DataFrame) -> DataFrame:
+    """Difference in ROC AUC of two models on the same loans per window, with its standard error and 95 % bounds.
+
+    The error comes from how far each loan's placement differs between the models (DeLong's method), so it
+    allows for both having scored the same loans.
+    """
+    df = cases
+    for model in ("champion", "challenger"):
+        placed = metrics.placements(cases, "label", model, ["window"], "cases")
+        own = F.when(F.col("label") == 1, F.col("as_positive")).otherwise(F.col("as_negative"))
+        df = df.join(placed, ["window", model]).withColumn(f"{model}_place", own).drop("as_positive", "as_negative")
+    n, v = F.col("cases"), F.col("champion_place") - F.col("challenger_place")
+    sums = [F.sum(F.when(F.col("label") == 1, n * F.col(f"{m}_place"))).alias(m) for m in ("champion", "challenger")]
+    for y in (1, 0):
+        own = F.col("label") == y
+        sums += [
+            F.coalesce(F.sum(F.when(own, n)), F.lit(0)).alias(f"n{y}"), F.sum(F.when(own, n * v)).alias(f"v{y}"),
+            F.sum(F.when(own, n * v * v)).alias(f"vv{y}"),
+        ]
+    variance = lambda y: F.when(
+        F.col(f"n{y}") > 1, F.greatest(F.col(f"vv{y}") - F.col(f"v{y}") ** 2 / F.col(f"n{y}"), F.lit(0.0)) / (F.col(f"n{y}") - 1)
+    )
+    out = df.groupBy("window").agg(*sums).select(
+        "window", F.col("n1").alias("positives"), F.col("n0").alias("negatives"),
+        F.try_divide("champion", "n1").alias("champion_auc"), F.try_divide("challenger", "n1").alias("challenger_auc"),
+        F.sqrt(variance(1) / F.col("n1") + variance(0) / F.col("n0")).alias("std_error"),
+    ).withColumn("difference", F.col("champion_auc") - F.col("challenger_auc"))
+    return out.select(
+        "window", "positives", "negatives", "champion_auc", "challenger_auc", "difference", "std_error",
+        (F.col("difference") - 1.96 * F.col("std_error")).alias("lower"), (F.col("difference") + 1.96 * F.col("std_error")).alias("upper"),
+    )
+
+
 def drift_by_segment(
     scores: DataFrame, segments: dict[str, DataFrame], edges: DataFrame, window=FIT_WINDOW, bins: int = credit.PSI_BINS, floor: float = 1e-4
 ) -> DataFrame:

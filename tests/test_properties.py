@@ -42,7 +42,7 @@ def test_auc_matches_pair_count(spark, rows):
         return
     wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p, q in itertools.product(pos, neg))
     assert abs(got.roc_auc - wins / (len(pos) * len(neg))) < 1e-12
-    approx = metrics.binned_roc_auc(df, "label", "score").first().roc_auc
+    approx = metrics.approx_roc_auc(df, "label", "score").first().roc_auc
     assert abs(approx - got.roc_auc) <= 0.005 * got.roc_auc + 1e-12
 
 
