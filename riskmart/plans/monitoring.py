@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart import credit
-from riskmart.operators import metrics
+from riskmart.operators import histograms, metrics
 from riskmart.sources.tables import in_months, month_spine
 
 MODEL_KEYS = ["model_name", "snapshot_date"]
@@ -173,6 +173,23 @@ def band_performance(
     )
 
 
+def drift_of_counts(counts: DataFrame, model_name: str, window=FIT_WINDOW, bins: int = credit.PSI_BINS) -> DataFrame:
+    """PSI of each cohort of one model, from its number of ``rows`` per snapshot_date and score.
+
+    Several counts of the same score add up. The baseline's distinct scores have to fit in one task.
+    """
+    in_baseline = in_months("snapshot_date", month_spine(*window))
+    base = counts.where(in_baseline & F.col("model_predictions").isNotNull())
+    found = base.agg(F.percentile("model_predictions", [i / bins for i in range(bins + 1)], F.col("rows"))).first()[0]
+    edges = F.array(*[F.lit(e) for e in sorted(set(found or []))]).cast("array<double>")
+    scored_rows = F.when(F.col("model_predictions").isNotNull(), F.col("rows")).otherwise(0)
+    bin_of = metrics.bin_index(F.col("model_predictions"), edges)
+    in_bin = [F.sum(F.when(bin_of == i, scored_rows).otherwise(0)) for i in range(bins)]
+    binned = counts.groupBy("snapshot_date").agg(F.sum(scored_rows).alias("values"), F.array(*in_bin).alias("counts"))
+    drift = histograms.stability(binned.withColumn("feature", F.lit(model_name)), "snapshot_date", in_baseline, credit.PSI_FLOOR)
+    return drift.select("snapshot_date", F.col("feature").alias("model_name"), "psi")
+
+
 def comparison_cases(scores: DataFrame, labels: DataFrame, champion: str, challenger: str, lag_months: int = credit.LABEL_LAG_MONTHS) -> DataFrame:
     """Labelled loans that both models scored, counted by window, label and pair of scores."""
     of = lambda model: F.max(F.when(F.col("model_name") == model, F.col("model_predictions").cast("double")))
