@@ -57,16 +57,18 @@ def mix(
     ``docs`` needs ``doc_id``, ``text`` and ``source``. A document's expected number of copies is its
     source's target over the source's size, times ``preference`` (a positive number per document, 1 if
     left out), at most ``max_copies``. The whole part is certain. The fraction is its inclusion
-    probability in the draw; random numbers come from a hash of ``seed`` and doc_id, so reruns agree and
-    repeated rows share their luck. The draw ends in a bucket of about ``BUCKET_ROWS`` documents, where a document
+    probability in the draw; random numbers come from a hash of ``seed``, doc_id and text, so reruns agree,
+    documents without an id are drawn one by one, and repeated rows share their luck. The draw ends in a bucket of about ``BUCKET_ROWS`` documents, where a document
     is passed over if it would exceed the target. A null text has no words and the mix takes none of it;
     an empty table gives an empty result.
     """
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(2**52)) + 0.5) / F.lit(float(2**52))
+    # of the text too, as ids may be missing or repeated
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    uniform = (F.pmod(key, F.lit(2**52)) + 0.5) / F.lit(float(2**52))
     prefer = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
     sized = stored(
         docs.select(
-            F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("source"),
+            F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), key.alias("id"), F.col("source").alias("source"),
             F.size(word_list(F.col("text"))).cast("long").alias("size"), uniform.alias("luck"), prefer.alias("prefer"),
         ),
         "sizes",
@@ -113,7 +115,7 @@ def mix(
     start = F.struct(F.col("left").alias("left"), F.array().cast("array<bigint>").alias("ids"))
     fits = lambda acc, doc: F.struct(
         F.when(doc["size"] <= acc["left"], acc["left"] - doc["size"]).otherwise(acc["left"]).alias("left"),
-        F.when(doc["size"] <= acc["left"], F.array_append(acc["ids"], doc["id"].cast("bigint"))).otherwise(acc["ids"]).alias("ids"),
+        F.when(doc["size"] <= acc["left"], F.array_append(acc["ids"], doc["id"])).otherwise(acc["ids"]).alias("ids"),
     )
     last = last.select(F.col("of_source").alias("last_source"), F.aggregate("docs", start, fits, lambda acc: acc["ids"]).alias("last_ids"))
     ends = ends.join(last, F.col("end_source").eqNullSafe(F.col("last_source")), "left").drop("last_source")
@@ -121,7 +123,7 @@ def mix(
 
     drawn = (
         F.when(F.col("end_bucket").isNull() | (F.col("bucket") < F.col("end_bucket")), True)
-        .when(F.col("bucket") == F.col("end_bucket"), F.coalesce(F.array_contains("last_ids", F.col("id").cast("bigint")), F.lit(False)))
+        .when(F.col("bucket") == F.col("end_bucket"), F.coalesce(F.array_contains("last_ids", F.col("id")), F.lit(False)))
         .otherwise(False)
     )
     copies = (F.col("certain") + (F.col("open") & drawn & (F.col("size") > 0) & (F.col("target") > 0)).cast("int")).cast("int")

@@ -264,6 +264,15 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(empty(spark)).count() == 0
 
 
+def test_mix_meets_its_targets_without_ids(spark):
+    pick = random.Random(3)
+    texts = [" ".join(f"w{pick.randint(0, 999)}" for _ in range(pick.randint(1, 40))) for _ in range(2000)]
+    docs = documents(spark, texts, ["a", "b", "c"]).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 50))
+    rows = mixing.mix(docs, carry=["source"]).groupBy("row.source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    for r in rows.collect():
+        assert abs(r.taken - r.target) <= 5
+
+
 def test_quality_measures_equal_brute_force(spark):
     pick = random.Random(4)
     texts = list(ODD) + ["|".join("ab") + " # " * 40 + PLAIN, "same line here\n" * 9 + PLAIN]
