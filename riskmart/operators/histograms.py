@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _number(name: str) -> Column:
-    """The column as a double, NULL for NaN."""
-    x = F.col(name).cast("double")
-    return F.when(~F.isnan(x), x)
+def _numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns as doubles named x0, x1, ..., with NULL for NaN."""
+    numbers = [F.col(c).cast("double") for c in columns]
+    return df.select(*keep, *[F.nullif(x, F.lit(float("nan"))).alias(f"x{i}") for i, x in enumerate(numbers)])
 
 
 def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accuracy: int = 10_000) -> dict[str, list[float]]:
@@ -25,10 +25,11 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accura
     wanted rank, a second pass counts the values below each bracket, and a third ranks the few values inside.
     """
     # The sketch misses a rank by at most n / accuracy; twice that on both sides encloses it.
+    df = _numbers(df, columns)
     near = [(max(i / bins - 2 / accuracy, 0.0), min(i / bins + 2 / accuracy, 1.0)) for i in range(1, bins)]
     sketch = []
-    for i, name in enumerate(columns):
-        x = _number(name)
+    for i in range(len(columns)):
+        x = F.col(f"x{i}")
         sketch += [
             F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
             F.percentile_approx(x, [p for pair in near for p in pair], accuracy).alias(f"q{i}"),
@@ -39,9 +40,8 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accura
     brackets = {i: list(zip(found[f"q{i}"][::2], found[f"q{i}"][1::2])) for i in present}
     limits = []
     for i in present:
-        x = _number(columns[i])
         for k, (lo, hi) in enumerate(brackets[i]):
-            limits += [F.count_if(x < lo).alias(f"below{i}_{k}"), F.count_if(x <= hi).alias(f"upto{i}_{k}")]
+            limits += [F.expr(f"count_if(x{i} < double('{lo}')) as below{i}_{k}"), F.expr(f"count_if(x{i} <= double('{hi}')) as upto{i}_{k}")]
     counted = df.agg(*limits).first() if limits else None
 
     values: dict[tuple[int, int], float] = {}  # (column, rank) -> value
@@ -58,7 +58,7 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accura
                     values[i, r] = lo
                 else:
                     inside.setdefault((i, lo, hi), {})[r - below] = r
-    values |= _ranked(df, columns, inside)
+    values |= _ranked(df, inside)
 
     edges: dict[str, list[float]] = {name: [] for name in columns}
     for i in present:
@@ -70,13 +70,13 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accura
     return edges
 
 
-def _ranked(df: DataFrame, columns: Sequence[str], inside: dict[tuple[int, float, float], dict[int, int]]) -> dict[tuple[int, int], float]:
+def _ranked(df: DataFrame, inside: dict[tuple[int, float, float], dict[int, int]]) -> dict[tuple[int, int], float]:
     """Values at the wanted ranks of each bracket (column, low, high), as {(column, rank in the column): value}."""
     if not inside:
         return {}
     keys = list(inside)
     cells = [
-        F.when(_number(columns[i]).between(lo, hi), F.struct(F.lit(b).alias("bracket"), _number(columns[i]).alias("x")))
+        F.expr(f"if(x{i} between double('{lo}') and double('{hi}'), struct({b} as bracket, x{i} as x), null)")
         for b, (i, lo, hi) in enumerate(keys)
     ]
     counts = df.select(F.inline(F.filter(F.array(*cells), lambda c: c.isNotNull()))).groupBy("bracket", "x").count()
@@ -94,10 +94,9 @@ def bin_counts(df: DataFrame, edges: dict[str, list[float]], by: Sequence[str])
     number per bin. Bins are [a, b) between neighbouring edges; values beyond the edges count in the end bins.
     """
     sums = []
-    for i, (name, e) in enumerate(edges.items()):
-        x = _number(name)
-        sums += [F.count_if(x < edge).alias(f"n{i}_{k}") for k, edge in enumerate(e[1:-1])] + [F.count(x).alias(f"n{i}")]
-    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *sums)
+    for i, e in enumerate(edges.values()):
+        sums += [F.expr(f"count_if(x{i} < double('{edge}')) as n{i}_{k}") for k, edge in enumerate(e[1:-1])] + [F.count(f"x{i}").alias(f"n{i}")]
+    counted = _numbers(df, list(edges), by).groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *sums)
     cells = []
     for i, (name, e) in enumerate(edges.items()):
         upto = [F.lit(0), *[F.col(f"n{i}_{k}") for k in range(len(e[1:-1]))], F.col(f"n{i}")]
