@@ -24,7 +24,7 @@ from riskmart.operators import boosting, linear, metrics, models
 from riskmart.operators.preprocessing import Assemble, Impute, OneHot, OneHotModel, Standardize, one_hot_name
 from riskmart.operators.splits import stratified_split, temporal_split
 from riskmart.plans.gold import FEATURE_STORE_COLUMNS
-from riskmart.sources.tables import add_months, latest_version, new_version, path_exists, write_marker, write_table
+from riskmart.sources.tables import add_months, latest_version, new_version, write_marker
 
 CALENDAR = ["snapshot_year", "snapshot_month", "snapshot_quarter"]
 FEATURES = [c for c in FEATURE_STORE_COLUMNS if c not in ("Customer_ID", "snapshot_date")] + CALENDAR
@@ -230,7 +230,7 @@ REGISTRY_SCHEMA = T.StructType(
 
 
 class ModelBank:
-    """Banked pipelines under ``<root>/<model_name>``, a version each time, and one registry row per model name."""
+    """Banked pipelines under ``<root>/<model_name>``, a version each time, and a registry row for each version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -264,12 +264,8 @@ class ModelBank:
             path,
             dt.datetime.now(dt.timezone.utc),
         )
-        new = self.spark.createDataFrame([row], REGISTRY_SCHEMA)
-        if path_exists(self.spark, self.registry_path):
-            old = self.spark.read.parquet(self.registry_path).where(F.col("model_name") != name)
-            rows = [r for r in old.collect()] + new.collect()
-            new = self.spark.createDataFrame(rows, REGISTRY_SCHEMA)
-        write_table(new.coalesce(1), self.registry_path)
+        # appended, so trainings side by side don't lose each other's rows
+        self.spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.registry_path)
 
     def load(self, name: str) -> PipelineModel:
         return PipelineModel.load(latest_version(self.spark, self.model_path(name)))
@@ -282,4 +278,7 @@ class ModelBank:
         return latest_version(self.spark, self.model_path(name)) is not None
 
     def registry(self) -> DataFrame:
-        return self.spark.read.parquet(self.registry_path)
+        """The newest row of each model name."""
+        rows = self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path)
+        newest = rows.groupBy("model_name").agg(F.max_by(F.struct(*rows.columns), "banked_at").alias("row"))
+        return newest.select("row.*")

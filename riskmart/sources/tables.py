@@ -148,7 +148,10 @@ def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
     for path in paths:
         p, fs = _hadoop_path(spark, path)
         if fs.exists(p):
-            seen += [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+            files = fs.listFiles(p, True)  # partitions are folders within
+            while files.hasNext():
+                s = files.next()
+                seen.append((str(s.getPath()), s.getLen(), s.getModificationTime()))
     return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
 
 

@@ -4,11 +4,14 @@ resumed builds give the same tables."""
 import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskmart import catalog
 from riskmart.plans.datamart import Datamart
-from riskmart.sources.tables import month_spine, month_spine_df, write_table
+from riskmart.plans.training import ModelBank
+from riskmart.sources.tables import month_spine, month_spine_df, state_of, write_table
 
 from .conftest import data_dir
 
@@ -77,3 +80,21 @@ def test_edges_follow_changed_scores_of_the_same_number(spark, scratch_dir):
     highest = lambda df: catalog.baseline_edges(mart, df).first().edges[-1]
     assert highest(scores) == highest(scores) == 99 / 200
     assert highest(scores.withColumn("model_predictions", F.col("model_predictions") * 2)) == 99 / 100
+
+
+def test_state_sees_changes_within_partitions(spark, scratch_dir):
+    path = f"{scratch_dir}/feed"
+    rows = spark.range(4).selectExpr("id", "id % 2 as part")
+    rows.write.partitionBy("part").parquet(path)
+    before = state_of(spark, [path])
+    assert state_of(spark, [path]) == before
+    rows.limit(1).drop("part").write.mode("append").parquet(f"{path}/part=1")
+    assert state_of(spark, [path]) != before
+
+
+def test_registry_keeps_the_newest_row_of_each_model(spark, scratch_dir):
+    bank = ModelBank(spark, f"{scratch_dir}/bank")
+    model = PipelineModel([VectorAssembler(inputCols=["a"], outputCol="v"), VectorAssembler(inputCols=["v"], outputCol="w")])
+    for name, rows in (("one", 5), ("two", 6), ("one", 7)):
+        bank.save(name, "boosted", model, [{"split": "train", "rows": rows, "bad_rate": 0.5, "roc_auc": None, "gini": None}], {})
+    assert sorted((r.model_name, r.rows["train"]) for r in bank.registry().collect()) == [("one", 7), ("two", 6)]
