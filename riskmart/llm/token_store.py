@@ -35,7 +35,10 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class _Encoder:
-    """The tokenizer, with the ids of words it has seen; no token of it spans white space."""
+    """The tokenizer, with the ids of words it has seen; no token of it spans white space.
+
+    Words that occur again outlast the others.
+    """
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
@@ -43,13 +46,16 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """Ids of each text as 32-bit integers, followed by ``end``."""
         split = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        new = [word for word in set().union(*split) if word not in self.words]
+        if len(self.words) >= REMEMBERED // 2:
+            self.older, self.words = self.words, {}
+        unseen = [word for word in set().union(*split) if word not in self.words]
+        self.words.update((word, self.older[word]) for word in unseen if word in self.older)
+        new = [word for word in unseen if word not in self.words]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
