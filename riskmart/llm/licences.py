@@ -7,15 +7,17 @@ and lines that are a licence notice.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from functools import reduce
+from collections.abc import Iterator
 from importlib import resources
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm.common import let, stored
+from riskmart.llm.common import slices
 
 #: Words by which a licence goes on after a copyright statement on the same line.
 OPENING = (
@@ -26,7 +28,7 @@ OPENING = (
 #: What differs between copies of a licence: the copyright statement, up to the end of its sentence or line or to the
 #: licence's opening; the address of the Free Software Foundation; and whose name may not be used to endorse.
 #: A word "copyright" or an item "(c)" within the terms is none.
-STATEMENT = (
+STATEMENT = regex.compile(
     r"(?im)(?:\bcopyright\s*(?::\s*)?(?:\(c\)|©|[\[<{]|(?:19|20)\d\d|by\b)|©|\(c\)\s*(?:19|20)\d\d|"
     r"^\W*\(c\)(?=(?:[ \t]+(?-i:\p{Lu})[\p{L}.,'-]*){1,6}\W*$)|"
     r"^\W*copyright\s+(?!(?:notices?|holders?|owners?|and|or|law|laws|licen[sc]e|interest|statement|rights?|act|treaty)\b)(?-i:\p{Lu}))"
@@ -118,35 +120,80 @@ KNOWN = _known()
 MOST_KNOWN = 100_000
 
 
-def canonical(text: Column) -> Column:
-    """``text`` without what copies of one licence differ in; empty for a null text.
+#: Spellings of a single word, and those that span several.
+_WORDS = {other: usual for other, usual in SPELLINGS.items() if " " not in other}
+_PHRASES = {other: usual for other, usual in SPELLINGS.items() if " " in other}
+_PHRASE = re.compile(rf"\b(?:{'|'.join(_PHRASES)})\b")
+
+#: Runs of letters and digits.
+_RUN = re.compile(r"[^\W_]+")
+
+
+def _has_sign(lower: str) -> bool:
+    return any(sign in lower for sign in SIGNS)
+
+
+def _usual_words(lower: str) -> str:
+    """The words of a text in lower case, one blank between them, each in its usual spelling."""
+    words = _RUN.findall(lower)
+    return " ".join(map(_WORDS.get, words, words))
+
+
+def _usual_phrases(words: str) -> str:
+    return _PHRASE.sub(lambda found: _PHRASES[found[0]], words)
+
+
+def canonical(text: str) -> str:
+    """``text`` without what copies of one licence differ in.
 
     Copyright statements go, letters become lower case, every run of characters other than
     letters and digits becomes a blank, and equivalent spellings become one.
     """
-    given = F.coalesce(text, F.lit(""))
-    signs = reduce(or_, [F.contains(F.lower(given), F.lit(sign)) for sign in SIGNS])
-    plain = F.when(signs, F.regexp_replace(given, STATEMENT, " ")).otherwise(given)
-    # two blanks between words, so that each has its own on both sides
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
-    padded = lambda words: F.lit(" " + words.replace(" ", "  ") + " ")
-    pairs = F.array(*[F.struct(padded(other).alias("other"), padded(usual).alias("usual")) for other, usual in SPELLINGS.items()])
-    return F.trim(F.aggregate(pairs, plain, lambda found, pair: F.replace(found, pair["other"], pair["usual"])))
+    lower = text.lower()
+    return _usual_phrases(_usual_words(STATEMENT.sub(" ", text).lower() if _has_sign(lower) else lower))
+
+
+def canonical_parts(text: str) -> tuple[str, set[str]]:
+    """The canonical forms of ``text`` and of its lines.
+
+    Without a sign of a copyright statement, which can span lines, the whole is its lines put together.
+    """
+    lower = text.lower()
+    if _has_sign(lower):
+        return canonical(text), {canonical(line) for line in set(text.split("\n"))}
+    lines = [_usual_words(line) for line in lower.split("\n")]
+    return _usual_phrases(" ".join(filter(None, lines))), {_usual_phrases(line) for line in set(lines)}
 
 
-def digest(text: Column) -> Column:
-    """Digest of the canonical text, null if nothing is left of it."""
-    return let(canonical(text), lambda found: F.when(found != "", F.sha2(found, 256)))
+def digest(canonical_text: str) -> str | None:
+    """Digest of a canonical text, None if nothing is left of it."""
+    return hashlib.sha256(canonical_text.encode("utf-8", "replace")).hexdigest() if canonical_text else None
 
 
 def known_licences(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """digest and licence of each of ``texts`` (licence: its texts), or of those in ``KNOWN``."""
-    rows = [(name, text) for name, several in (KNOWN if texts is None else texts).items() for text in several]
-    # Copies also come on a single line, where a statement ends at another place.
-    layouts = F.explode(F.array("text", F.regexp_replace("text", r"\s+", " "))).alias("text")
-    known = spark.createDataFrame(rows, "licence string, text string").select("licence", layouts).distinct().select(digest(F.col("text")).alias("digest"), "licence")
-    # written, so that the texts are digested once and not at each use
-    return stored(known.where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence")), "licences")
+    found: dict[str, str] = {}
+    for name, several in sorted((KNOWN if texts is None else texts).items()):
+        for text in several:
+            # Copies also come on a single line, where a statement ends at another place.
+            for layout in {text, re.sub(r"\s+", " ", text)}:
+                if key := digest(canonical(layout)):
+                    found.setdefault(key, name)
+    return spark.createDataFrame(list(found.items()), "digest string, licence string")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document a row with the digest of its whole text, and one for each different line."""
+    for batch in slices(batches):
+        ids, texts, digests, lines = [], [], [], []
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            whole, parts = canonical_parts(text)
+            found = [digest(whole), *(digest(part) for part in parts if part)]
+            ids += [doc_id] * len(found)
+            texts += [hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()] * len(found)
+            digests += found
+            lines += [False] + [True] * (len(found) - 1)
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), pa.array(digests, pa.string()), pa.array(lines)], ["doc_id", "copy", "digest", "line"])
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -155,14 +202,17 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. ``known`` has digest and licence, as
     ``known_licences`` gives them. ``licence`` is the one that the whole text is, ``notices`` the sorted licences that
     whole lines of it name or are. Null texts, and texts without a letter or digit, have no digest and match nothing. Repeated rows are each
-    answered; an empty table gives an empty result. ``known`` goes to every task while it has at most ``MOST_KNOWN`` rows.
+    answered, rows without an id too; an empty table gives an empty result. ``known`` goes to every task while it has at most
+    ``MOST_KNOWN`` rows. Only digests are shuffled, of whole texts and of lines that match.
     """
     if known.limit(MOST_KNOWN + 1).count() <= MOST_KNOWN:
         known = F.broadcast(known)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    lines = rows.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    notices = lines.select("doc_id", digest(F.col("line")).alias("digest")).join(known, "digest")
-    notices = notices.groupBy("doc_id").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
-    whole = rows.select("doc_id", digest(F.col("text")).alias("digest")).join(known, "digest", "left")
-    none = F.array().cast("array<string>")
-    return whole.join(notices, "doc_id", "left").select("doc_id", "digest", "licence", F.coalesce("notices", none).alias("notices"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    parts = rows.mapInArrow(_digests, "doc_id long, copy binary, digest string, line boolean")
+    matched = parts.join(known, "digest", "left").where("not line or licence is not null")
+    whole = lambda column: F.max(F.when(~F.col("line"), F.col(column))).alias(column)
+    # rows with the same id and text are counted here and written out again below
+    found = matched.groupBy("doc_id", "copy").agg(
+        whole("digest"), whole("licence"), F.array_sort(F.collect_set(F.when(F.col("line"), F.col("licence")))).alias("notices"), F.count_if(~F.col("line")).cast("int").alias("n")
+    )
+    return found.select("doc_id", "digest", "licence", "notices", F.explode(F.array_repeat(F.lit(0), F.col("n")))).drop("col")

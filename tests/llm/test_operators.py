@@ -232,6 +232,22 @@ def test_licences_match_with_heading_and_copyright_on_any_line(spark):
     assert got[len(texts) - 1].digest is not None
 
 
+def test_licences_of_repeated_rows_and_rows_without_an_id(spark):
+    mit, notice = licences.KNOWN["MIT"][0], "Licensed under the Apache License, Version 2.0"
+    rows = [(1, mit), (1, mit), (1, notice), (None, notice), (None, f"a\n{notice}\nb"), (None, None)]
+    known = licences.known_licences(spark)
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).select("doc_id", "licence", "notices").collect()
+    expected = [(1, "MIT", []), (1, "MIT", []), (1, "Apache-2.0", ["Apache-2.0"]), (None, "Apache-2.0", ["Apache-2.0"]), (None, None, ["Apache-2.0"]), (None, None, [])]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_canonical_lines_together_are_the_canonical_text():
+    for text in ("The Licence,\nsub\nlicence: ÄÖ_ü 12", "", "\n.\n", "Copyright (c) 2020 A. Person\nCopyright\nholders agree"):
+        whole, lines = licences.canonical_parts(text)
+        assert whole == licences.canonical(text)
+        assert lines == {licences.canonical(line) for line in text.split("\n")}
+
+
 def test_every_known_licence_is_found_whole_and_by_notice(spark):
     whole = {name: texts[0] for name, texts in licences.KNOWN.items() if len(texts[0]) > 300}
     lines = [f"# SPDX-License-Identifier: {name}" for name in whole]
