@@ -27,8 +27,8 @@ from riskmart.functions.text import DATE_SUFFIX, entity_from_id, has_suffix, nul
 from riskmart.operators import histograms, metrics, profiling
 from riskmart.operators.cleaning import fence_stats, stack_columns, token_vocabulary
 from riskmart.operators.preprocessing import Impute, OneHot, Standardize, one_hot_name
-from riskmart.plans import bronze, gold, history, monitoring, refresh, scoring, silver, training
-from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, LANDED_FEEDS, LEDGER_MONTH_LIST, Datamart, label_months
+from riskmart.plans import bronze, gold, history, monitoring, purge, refresh, scoring, silver, training
+from riskmart.plans.datamart import CLICKSTREAM_MONTH_LIST, FEEDS, LANDED_FEEDS, LEDGER_MONTH_LIST, Datamart, label_months
 from riskmart.sources.tables import datamart_root, in_months, local_frame, month_spine, read_marker, state_of, write_marker, write_table
 
 # -- shared plan fragments ----------------------------------------------------------------------
@@ -246,6 +246,19 @@ def incremental_datamart_refresh(
     return refresh.refresh(Datamart(spark, source_dir, root, until))
 
 
+def retention_purge(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Erase customers without a ledger row since ``cutoff`` from a datamart, as if they had never been in it.
+
+    It lies beside the datamart of all customers. Returns its feature store.
+    """
+    root = os.path.join(datamart_root(spark, source_dir), "retained", state_of(spark, [f"{source_dir}/{feed}.parquet" for feed in FEEDS]))
+    mart = Datamart(spark, source_dir, root)
+    if not mart.exists("gold", "feature_store"):
+        mart.build()
+    purge.purge(mart, cutoff)
+    return mart.read("gold", "feature_store", gold.FEATURE_STORE_COLUMNS)
+
+
 def datamart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every data stage in order, from the raw feeds to the feature and label stores."""
     return Datamart(spark, source_dir).build()

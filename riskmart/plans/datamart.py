@@ -57,6 +57,7 @@ class Datamart:
         self.root = root or datamart_root(spark, source_dir)
         self.until = until
         self.csv = csv
+        self.written: set[str] = set()  # table versions that this object wrote
 
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
@@ -95,6 +96,7 @@ class Datamart:
         if partition_by is None:
             path = new_version(self.path(layer, name), tag)
             df.write.parquet(path)
+            self.written.add(path)
             return self.spark.read.parquet(path).select(*columns)
         write_table(df, self.path(layer, name), partition_by=partition_by, months=months)
         return self.read(layer, name, columns)

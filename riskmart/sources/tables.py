@@ -131,15 +131,30 @@ def latest_version(spark: SparkSession, path: str, tag: str | None = None) -> st
     A version counts once its ``_SUCCESS`` file is there. Readers keep the version that they opened,
     as no later write touches it.
     """
+    named = (f for f in reversed(_version_folders(spark, path)) if tag is None or f.endswith(f"-{tag}"))
+    return next((f for f in named if path_exists(spark, os.path.join(f, "_SUCCESS"))), None)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders within ``path`` by name; none if it doesn't exist."""
     p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    names = sorted((str(s.getPath().getName()) for s in fs.listStatus(p)), reverse=True)
-    for name in names:
-        wanted = name.startswith("v-") and (tag is None or name.endswith(f"-{tag}"))
-        if wanted and path_exists(spark, os.path.join(path, name, "_SUCCESS")):
-            return os.path.join(path, name)
-    return None
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [os.path.join(path, name) for name in sorted(names)]
+
+
+def _version_folders(spark: SparkSession, path: str) -> list[str]:
+    return [f for f in folders(spark, path) if os.path.basename(f).startswith("v-")]
+
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a table, the newest last."""
+    return [f for f in _version_folders(spark, path) if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a table version that the caller wrote itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
 
 
 def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
