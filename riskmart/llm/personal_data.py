@@ -118,8 +118,8 @@ def proposals(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return read.drop("found"), stored(spans.select("row", "kind", "strict", "start", "end", "match", "before", "after"), "spans")
 
 
-def train(spans: DataFrame, per_class: int = 5000, precision: float = 0.95, trees: int = 20, depth: int = 4) -> Model:
-    """Learn from the candidates among ``spans`` that stand alone, at most ``per_class`` of each kind, right and wrong.
+def train(spans: DataFrame, precision: float = 0.95, trees: int = 20, depth: int = 4) -> Model:
+    """Learn from all candidates among ``spans`` that stand alone.
 
     A fifth of them, by their text, is kept apart to find the thresholds at which ``precision`` of a kind are right. Kinds without
     right candidates get no threshold. With right or wrong ones alone there is nothing to tell apart, and no trees.
@@ -128,14 +128,13 @@ def train(spans: DataFrame, per_class: int = 5000, precision: float = 0.95, tree
     goes_on = F.coalesce(*[F.when(kind == k, F.col("after").rlike(p)) for k, p in GOES_ON.items()])
     shape = F.coalesce(*[F.when(kind == k, F.regexp_replace("match", f"^(?:{p})$", "") == "") for k, p in STRICT.items()])
     known = spans.where(~F.col("strict") & ~goes_on).withColumn("label", (shape & _right(kind, F.col("match"))).cast("double"))
-    known = known.withColumn("luck", F.xxhash64("match", "before"))
-    first = F.row_number().over(Window.partitionBy("kind", "label").orderBy("luck", "row", "start"))
-    known = known.withColumn("n", first).where(F.col("n") <= per_class).withColumn("apart", F.pmod(F.xxhash64("match"), F.lit(5)) == 0)
-    known = stored(_vectors(known.repartition(8, "luck")).select("kind", "label", "apart", "features"), "known")  # a bounded sample
+    known = known.withColumn("apart", F.pmod(F.xxhash64("match"), F.lit(5)) == 0)
+    known = stored(_vectors(known).select("kind", "label", "apart", "features"), "known")
     if known.where("not apart").select("label").distinct().count() < 2:
         return Model(None, {})
-    # The sample is bounded, so boosting needs few tasks.
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7, maxBins=64).fit(known.where("not apart").coalesce(2))
+    # Boosting runs many short jobs, so tasks should be few where candidates are.
+    few = known.where("not apart").coalesce(1 + known.count() // 20_000)
+    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7, maxBins=64).fit(few)
     scored = fitted.transform(known.where("apart")).select("kind", "label", F.floor(100 * vector_to_array("probability")[1]).alias("score"))
     counts = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))

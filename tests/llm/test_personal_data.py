@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from riskmart.llm import personal_data
 
 PATTERNS = {
@@ -63,3 +65,20 @@ def test_trees_add_what_runs_into_other_numbers_and_leave_random_numbers_alone(s
         assert [tuple(s)[:3] for s in got[i]] == expected(text)
     found = sum(("phone", 8, 8 + len(p), False) in [tuple(s) for s in got[900 + i]] for i, p in enumerate(phones))
     assert found >= 36
+
+
+def test_all_candidates_that_stand_alone_are_learned_from(spark, monkeypatch):
+    written = {}
+
+    def stored(df, name):
+        written[name] = df.count()
+        return df
+
+    monkeypatch.setattr(personal_data, "stored", stored)
+    address = F.concat_ws(".", F.lit("10.0"), F.floor(F.col("id") / 250), F.col("id") % 250)
+    spans = spark.range(12_000).select(
+        F.col("id").alias("row"), F.lit("ip").alias("kind"), F.lit(False).alias("strict"), F.lit(3).alias("start"),
+        (3 + F.char_length(address)).alias("end"), address.alias("match"), F.lit("at ").alias("before"), F.lit(" then").alias("after"),
+    )
+    assert personal_data.train(spans) == personal_data.Model(None, {})  # all are right, so there is nothing to tell apart
+    assert written == {"known": 12_000}
