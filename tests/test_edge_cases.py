@@ -118,6 +118,18 @@ def test_pre_application_activity_counts_every_later_loan(spark):
     assert [(r.fe_1_mean, r.clickstream_days) for r in per_loan] == [(15.0, 2), (40.0, 3)]
 
 
+def test_busy_customers_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(gold, "BUSY", 3)
+    clicks = spark.createDataFrame([(i % 10, c, dt.date(2023, 1 + i % 2, 1)) for c, n in (("A", 40), ("B", 2)) for i in range(n)], "fe_1 int, Customer_ID string, snapshot_date date")
+    loans = spark.createDataFrame([("A_2023_02_01", dt.date(2023, 2, 1)), ("A_2023_05_01", dt.date(2023, 5, 1)), ("B_2023_03_01", dt.date(2023, 3, 1))], "loan_id string, loan_start_date date")
+    rows, _ = gold.deal_by_customer(clicks, gold.loans_by_customer(loans), 3)
+    assert dict(rows.groupBy("Customer_ID").agg(F.countDistinct("_part")).collect())["A"] > 3
+    found = {r[0]: tuple(r)[1:] for r in gold.click_features(clicks, loans, features=["fe_1"], repeats=True).collect()}
+    # of A, the five even values of January count for both loans, the five odd ones of February for one
+    assert found == {"A": (pytest.approx((2 * 20 + 25) / 15), 15), "B": (0.5, 2)}
+
+
+
 def test_fills_and_scaling(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "x int")
     assert Impute(inputCols=["x"], strategy="mean").fit_stats(df)["x"]["value"] == 4.0

@@ -1,6 +1,8 @@
 """Plan shape of the core jobs: filters and pruning reach the scans, nothing runs as per-row
 Python, and no step gathers row-level data into one partition."""
 
+import re
+
 import pytest
 
 from riskmart import catalog
@@ -46,3 +48,10 @@ def test_labels_read_only_their_instalment_and_join_scores_once(spark):
     assert "EqualTo(installment_num,6)" in plan_text(catalog.label_frame(mart))
     card = catalog.model_scorecard(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert card.count("Relation [") == 4  # scores and labels, for the counts per score and their running totals
+
+
+def test_activity_is_dealt_out_once(spark):
+    """Wide rows move between tasks twice: the activity itself, then the sums of each customer."""
+    mart = Datamart(spark, data_dir("sf0.001"))
+    moved = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_text(catalog.click_features_frame(mart)))
+    assert sum(int(columns) >= 20 for columns in moved) == 2
