@@ -1,6 +1,8 @@
 """Model jobs with a two-point, five-tree grid: banked scores reproduce, scores are probabilities,
 and incremental scoring never adds a row twice."""
 
+import threading
+
 from pyspark.sql import functions as F
 
 from riskmart import catalog
@@ -76,3 +78,13 @@ def test_backtest_scores_only_months_that_a_model_never_saw(spark):
     seen = scores.agg(F.min(late).alias("a"), F.max(late).alias("b"), F.count_distinct("train_date").alias("n")).first()
     assert (seen.a, seen.b, seen.n) == (1, 5, 6)
     assert metrics.roc_auc(scores, "label", "score").first().roc_auc > 0.55
+
+
+def test_backtest_fits_its_models_side_by_side(spark, monkeypatch):
+    """Each fit waits until all have begun."""
+    begun = threading.Barrier(len(catalog.BACKTEST_DATES), timeout=120)
+    monkeypatch.setattr(catalog, "search_result", lambda *asked: {"best": POINTS[0]})
+    monkeypatch.setattr(training, "fit_model", lambda rows, *given: begun.wait())
+    monkeypatch.setattr(training, "score_rows", lambda model, rows, keep: rows.select(*keep, F.lit(0.5).alias("score")))
+    found = catalog.rolling_backtest(spark, data_dir("sf0.001")).select("train_date").distinct().collect()
+    assert {r.train_date for r in found} == set(catalog.BACKTEST_DATES)
